@@ -174,3 +174,106 @@ def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     return shuffling.preview(_split_data(spark, folder).triplets)
+
+
+# -------------------------------------------------------------------- serving
+
+def pinned_model(spark: SparkSession, folder: str):
+    """The pinned model from the folder's two factor tables."""
+    from kosar.operators.scoring import FactorModel
+
+    products = tables.model_product_factors(spark, folder)
+    k = products.select(F.max(F.size("factors"))).first()[0] or 0
+    return FactorModel(tables.model_basket_factors(spark, folder), products, int(k))
+
+
+def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return encoding.key_lookup(tables.recommend_requests(spark, folder), tables.model_basket_factors(spark, folder))
+
+
+def score_rank(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import scoring
+
+    return scoring.score_rank(tables.recommend_requests(spark, folder), pinned_model(spark, folder))
+
+
+def _answers(spark: SparkSession, folder: str, exclude_seen: bool = False):
+    from kosar.operators import scoring
+
+    seen = None
+    if exclude_seen:
+        seen = validation.valid_lines(tables.basket_lines(spark, folder)).select("basket", "product")
+    return scoring.answer(tables.recommend_requests(spark, folder), pinned_model(spark, folder), seen)
+
+
+def top_n(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import scoring
+
+    return scoring.top_n_rows(_answers(spark, folder)).select("request_id", "rank", "product_id", "score")
+
+
+def recommend(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import scoring
+
+    return scoring.top_n_rows(_answers(spark, folder))
+
+
+def recommend_exclude_seen(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import scoring
+
+    return scoring.top_n_rows(_answers(spark, folder, exclude_seen=True))
+
+
+def response_maps(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import scoring
+
+    return scoring.response_maps(_answers(spark, folder)).select("request_id", "product_name", "score")
+
+
+def request_record(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import scoring
+
+    return scoring.request_records(_answers(spark, folder))
+
+
+def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import scoring
+
+    return scoring.request_outcomes(_answers(spark, folder))
+
+
+def _serving_paths(spark: SparkSession, name: str):
+    from kosar.plans.serving import ServingPaths
+
+    out = work_path(spark, name)
+    return ServingPaths(log=f"{out}/prediction_log", rejects=f"{out}/rejects")
+
+
+def answer_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve the request table: log records, write rejects, return the records."""
+    from kosar.plans.serving import answer_requests as serve
+
+    paths = _serving_paths(spark, "answer_requests")
+    return serve(spark, tables.recommend_requests(spark, folder), pinned_model(spark, folder), paths)
+
+
+def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the request table twice; the log keeps one record per request."""
+    from kosar.plans.serving import answer_requests as serve
+    from kosar.sources.prediction_log import read_log
+
+    paths = _serving_paths(spark, "prediction_log")
+    model = pinned_model(spark, folder)
+    requests = tables.recommend_requests(spark, folder)
+    serve(spark, requests, model, paths)
+    serve(spark, requests, model, paths)
+    return read_log(spark, paths.log)
+
+
+def recommend_all_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the default top 5 of every model basket and read the table back."""
+    from kosar.plans.serving import write_recommendations
+
+    out = work_path(spark, "recommend_all_baskets")
+    write_recommendations(pinned_model(spark, folder), out)
+    return spark.read.parquet(out)

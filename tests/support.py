@@ -30,12 +30,12 @@ def _norm(value, digits: int):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(), digits)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
-    if hasattr(value, "asDict"):
-        return _norm(tuple(value), digits)
     return value
 
 
