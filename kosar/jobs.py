@@ -277,3 +277,77 @@ def recommend_all_baskets(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "recommend_all_baskets")
     write_recommendations(pinned_model(spark, folder), out)
     return spark.read.parquet(out)
+
+
+# ----------------------------------------------------------------- evaluation
+
+def _pinned_basket_table(spark: SparkSession, folder: str):
+    from kosar.plans import evaluation as plan
+
+    data = _split_data(spark, folder)
+    return data, plan.basket_table(data, pinned_model(spark, folder))
+
+
+def holdout_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import evaluation
+
+    _, table = _pinned_basket_table(spark, folder)
+    return evaluation.holdout_ranks(table)
+
+
+def rmse(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import evaluation
+
+    data, table = _pinned_basket_table(spark, folder)
+    lo, hi = evaluation.rating_range(data.train_triplets())
+    return evaluation.rmse_per_basket(table, lo, hi)
+
+
+def rmse_pooled(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import evaluation
+
+    data, table = _pinned_basket_table(spark, folder)
+    lo, hi = evaluation.rating_range(data.train_triplets())
+    return evaluation.rmse_pooled(table, lo, hi)
+
+
+def precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import evaluation
+
+    return evaluation.precision_at_k(_pinned_basket_table(spark, folder)[1])
+
+
+def recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import evaluation
+
+    return evaluation.recall_at_k(_pinned_basket_table(spark, folder)[1])
+
+
+def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import evaluation
+
+    return evaluation.ndcg_at_k(_pinned_basket_table(spark, folder)[1])
+
+
+def auc(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import evaluation
+
+    return evaluation.auc(_pinned_basket_table(spark, folder)[1])
+
+
+def auc_sampled(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.plans import evaluation as plan
+
+    return plan.sampled_auc(_split_data(spark, folder), pinned_model(spark, folder))
+
+
+def evaluate_pinned_model(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.plans import evaluation as plan
+
+    return plan.evaluate(_split_data(spark, folder), pinned_model(spark, folder))
+
+
+def popularity_auc(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.plans import evaluation as plan
+
+    return plan.popularity_auc(_split_data(spark, folder))
