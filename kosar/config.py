@@ -33,15 +33,23 @@ def apply_session_defaults(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
 
-    Raises if the session has none: a job must not silently fall back to a
-    machine-local folder on a cluster.
+    On a cluster it raises if the session names none: a job must not fall
+    back to a machine-local folder there. A local-mode session without one
+    gets a fresh temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            # A local-mode application runs on one machine, so a local
+            # folder is visible to every executor thread.
+            import tempfile
+
+            root = tempfile.mkdtemp(prefix="kosar-checkpoints-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -53,3 +61,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run's tables below the checkpoint root."""
     return f"{checkpoint_root(spark)}/kosar/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``kosar`` importable in Python workers, once per application.
+
+    Python tasks (the BPR block trainer) unpickle functions defined in this
+    package, so the executors need it on their path. This does what
+    ``spark-submit --py-files`` does: zip the package on the driver and let
+    Spark distribute it. A cluster with kosar installed loses nothing.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    handle, archive = tempfile.mkstemp(prefix="kosar-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

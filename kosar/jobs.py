@@ -351,3 +351,170 @@ def popularity_auc(spark: SparkSession, folder: str) -> DataFrame:
     from kosar.plans import evaluation as plan
 
     return plan.popularity_auc(_split_data(spark, folder))
+
+
+# ------------------------------------------------------------------- sketches
+
+def approx_basket_count(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import sketches
+
+    return sketches.approx_basket_count(tables.basket_lines(spark, folder))
+
+
+def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import sketches
+
+    return sketches.approx_distinct_keys(tables.basket_lines(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators import sketches
+
+    return sketches.approx_top_products(dedup_ops.priority_dedup(tables.basket_lines(spark, folder)))
+
+
+# --------------------------------------------------------- preparation & store
+
+def prepare_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The preprocessing job over the basket_lines table."""
+    from kosar.plans.preparation import PreparedPaths, prepare_lines as run
+
+    paths = PreparedPaths.under(work_path(spark, "prepare_lines"))
+    return run(spark, tables.basket_lines(spark, folder), paths)
+
+
+def encoder_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three dictionaries (twice: a rerun replaces) and read them back."""
+    from kosar.sources import store
+
+    fitted = encoding.ordinal_fit(tables.basket_lines(spark, folder))
+    out = work_path(spark, "encoder_write")
+    store.write_dictionaries(fitted, out)
+    store.write_dictionaries(fitted, out)
+    return store.read_dictionaries(spark, out)
+
+
+def model_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pinned model under a run (twice: a rerun replaces) and read it back."""
+    from kosar.sources import store
+
+    root = work_path(spark, "model_store")
+    model = pinned_model(spark, folder)
+    run_id = "pinned"
+    store.write_model(model, root, run_id)
+    store.write_model(model, root, run_id)
+    return store.read_model_rows(spark, root, run_id).select(
+        F.lit(run_id).alias("run_id"), "side", "key", "factors", "bias"
+    )
+
+
+# ------------------------------------------------------------------- training
+
+# Parameters the training checks use: 10 factors, 1000 epochs, rate 0.05,
+# regulariser 0.01, seed 123.
+CHECK_PARAMS = dict(k=10, max_iter=1000, learning_rate=0.05, lambda_reg=0.01, seed=123)
+EXPERIMENT = "basket-recommender"
+
+
+def _factor_rows(model) -> DataFrame:
+    baskets = model.baskets.select(
+        F.lit("basket").alias("side"), F.col("basket_id").alias("id"), "factors", F.lit(None).cast("double").alias("bias")
+    )
+    products = model.products.select(F.lit("product").alias("side"), F.col("product_id").alias("id"), "factors", "bias")
+    return baskets.unionByName(products)
+
+
+def _fit_and_write(spark: SparkSession, folder: str, name: str, **changes) -> DataFrame:
+    from kosar.operators.bpr import BPRParams
+    from kosar.plans import training
+
+    data = _split_data(spark, folder)
+    model = training.fit(data, BPRParams(**{**CHECK_PARAMS, **changes}))
+    out = work_path(spark, name)
+    model.baskets.write.mode("overwrite").parquet(f"{out}/basket_factors")
+    model.products.write.mode("overwrite").parquet(f"{out}/product_factors")
+    from kosar.operators.bpr import BPRModel
+
+    return _factor_rows(
+        BPRModel(
+            spark.read.parquet(f"{out}/basket_factors"),
+            spark.read.parquet(f"{out}/product_factors"),
+            model.k,
+            model.finite,
+        )
+    )
+
+
+def bpr_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit BPR on the train triplets; basket and product factors as rows."""
+    return _fit_and_write(spark, folder, "bpr_fit")
+
+
+def bpr_epoch(spark: SparkSession, folder: str) -> DataFrame:
+    """One training epoch from the seeded start."""
+    return _fit_and_write(spark, folder, "bpr_epoch", max_iter=1)
+
+
+def experiment(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.operators.bpr import BPRParams
+    from kosar.plans import training
+
+    return training.experiment(_split_data(spark, folder), BPRParams(**CHECK_PARAMS))
+
+
+def _training_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    out = work_path(spark, name)
+    return f"{out}/models", f"{out}/trials"
+
+
+def run_trial(spark: SparkSession, folder: str) -> DataFrame:
+    """Trial 0 of the search: logged, with its model saved under the run."""
+    from kosar.plans import training
+    from kosar.sources import store
+
+    models, trials = _training_paths(spark, "run_trial")
+    result = training.run_trial(spark, _split_data(spark, folder), EXPERIMENT, "trial-0", 0, models, trials)
+    return spark.createDataFrame([result.row], store.TRIAL_LOG_SCHEMA).select(
+        "experiment", "run_id", "trial", "k", "max_iter", "learning_rate", "lambda_reg", "seed", "rmse", "metrics"
+    )
+
+
+def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
+    from kosar.plans import training
+
+    models, trials = _training_paths(spark, "parameter_search")
+    rows = training.parameter_search(spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1)
+    return rows.select("trial", "k", "max_iter", "learning_rate", "lambda_reg", "seed", "rmse", "best")
+
+
+def trial_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Log the search's trials under two run ids and read the log back."""
+    from kosar.plans import training
+    from kosar.sources import store
+
+    models, trials = _training_paths(spark, "trial_log")
+    training.parameter_search(
+        spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1, run_prefix="first"
+    )
+    logged = store.read_trials(spark, trials, EXPERIMENT).cache()
+    logged.count()
+    again = logged.withColumn("run_id", F.regexp_replace("run_id", "^first", "second"))
+    store.append_trials(again, trials)
+    return store.read_trials(spark, trials, EXPERIMENT).select(
+        "experiment", "run_id", "trial", "k", "learning_rate", "lambda_reg", "rmse", "metrics"
+    )
+
+
+def retrain_and_answer(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain on the lines, pin the best run, answer the requests with it."""
+    from kosar.plans import serving, training
+    from kosar.sources import store
+
+    models, trials = _training_paths(spark, "retrain_and_answer")
+    search = training.parameter_search(spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1)
+    best = search.where(F.col("best")).select("run_id").first()
+    if best is None:
+        raise RuntimeError("no trial finished with finite factors; nothing to pin")
+    model = store.load_model(spark, models, best["run_id"])
+    paths = _serving_paths(spark, "retrain_and_answer")
+    return serving.answer_requests(spark, tables.recommend_requests(spark, folder), model, paths)

@@ -121,9 +121,11 @@ def read_model_rows(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     return store.where(F.col("run_id") == run_id).select("side", "key", "code", "factors", "bias")
 
 
-def load_model(spark: SparkSession, root: str, run_id: str, k: int) -> FactorModel:
+def load_model(spark: SparkSession, root: str, run_id: str, k: int | None = None) -> FactorModel:
     """The pinned run's model, ready for scoring."""
     rows = read_model_rows(spark, root, run_id)
+    if k is None:
+        k = int(rows.where(F.col("side") == "product").select(F.max(F.size("factors"))).first()[0] or 0)
     baskets = rows.where(F.col("side") == "basket").select(F.col("key").alias("basket"), "factors")
     products = rows.where(F.col("side") == "product").select(F.col("key").alias("product"), "factors", "bias")
     return FactorModel(baskets, products, k)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kosar.config import apply_session_defaults
 from kosar.schema import TABLE_SCHEMAS
 
 
@@ -17,6 +18,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Declaring the schema skips inference and makes a missing or retyped
     column an error at the scan instead of a surprise downstream.
     """
+    apply_session_defaults(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
