@@ -72,7 +72,9 @@ def rank_baskets(
     needs no further shuffle.
     """
     small = bounded_broadcast(cat.select("product_id", "product", F.col("factors").alias("_pf"), "bias"))
-    scored = baskets.select("basket", F.col("factors").alias("_bf"))
+    # Hash-partition the baskets so the cross join fans out over all tasks
+    # and its output already satisfies the ranking window's distribution.
+    scored = baskets.select("basket", F.col("factors").alias("_bf")).repartition("basket")
     if seen is not None:
         seen_sets = seen.groupBy("basket").agg(F.collect_set("product_id").alias("_seen"))
         scored = scored.join(seen_sets, "basket", "left")
@@ -233,20 +235,27 @@ def request_outcomes(answers: Answers) -> DataFrame:
 def recommend_all(model: FactorModel, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The default top ``n`` for every basket the model knows.
 
-    The literal bound lets Catalyst cut each basket to ``n`` rows inside the
-    window (WindowGroupLimit) instead of materialising the full ranking.
+    Baskets are hash-partitioned once, crossed with the broadcast catalogue
+    (so the ranking window needs no further shuffle), and the literal bound
+    lets Catalyst cut each basket to ``n`` rows inside the window
+    (WindowGroupLimit). Only ids and scores go through the sort; product
+    names are attached to the ``n`` survivors.
     """
-    small = bounded_broadcast(catalogue(model).select("product_id", "product", F.col("factors").alias("_pf"), "bias"))
+    cat = catalogue(model)
+    small = bounded_broadcast(cat.select("product_id", F.col("factors").alias("_pf"), "bias"))
     scored = (
         model.baskets.select("basket", F.col("factors").alias("_bf"))
+        .repartition("basket")
         .crossJoin(small)
-        .withColumn("score", score(F.col("_bf"), F.col("_pf"), F.col("bias"), model.k))
+        .select("basket", "product_id", score(F.col("_bf"), F.col("_pf"), F.col("bias"), model.k).alias("score"))
     )
     w = Window.partitionBy("basket").orderBy(F.col("score").desc(), F.col("product_id").asc())
+    names = bounded_broadcast(cat.select("product_id", F.col("product").alias("product_name")))
     return (
         scored.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)
-        .select("basket", "rank", "product_id", F.col("product").alias("product_name"), "score")
+        .join(names, "product_id")
+        .select("basket", "rank", "product_id", "product_name", "score")
     )
 
 
