@@ -50,3 +50,25 @@ def prepare_lines(spark: SparkSession, lines: DataFrame, paths: PreparedPaths) -
     prepared.select(*PREPARED_COLUMNS).write.mode("overwrite").parquet(paths.lines)
     rejected.write.mode("overwrite").parquet(paths.rejected)
     return spark.read.parquet(paths.lines)
+
+
+# DuckDB reference SQL: valid lines with codes and strictly parsed times.
+def _prepare_sql() -> str:
+    from kosar.operators.encoding import DICTIONARIES_CTE
+    from kosar.operators.validation import strict_time_sql
+
+    return f"""
+WITH valid AS (SELECT * FROM basket_lines
+               WHERE basket IS NOT NULL AND user_key IS NOT NULL AND product IS NOT NULL),
+{DICTIONARIES_CTE}
+SELECT v.line_id, v.basket, v.user_key, v.product, v.selected,
+       {strict_time_sql('v.created_at')} AS created_at, {strict_time_sql('v.updated_at')} AS updated_at,
+       b.code AS basket_id, u.code AS user_id, p.code AS product_id
+FROM valid v
+JOIN dict b ON b.dictionary = 'basket' AND b.key = v.basket
+JOIN dict u ON u.dictionary = 'user' AND u.key = v.user_key
+JOIN dict p ON p.dictionary = 'product' AND p.key = v.product
+"""
+
+
+PREPARE_LINES_SQL = _prepare_sql()

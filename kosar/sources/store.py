@@ -146,3 +146,12 @@ def append_trials(trials: DataFrame, root: str) -> None:
 def read_trials(spark: SparkSession, root: str, experiment: str | None = None) -> DataFrame:
     log = spark.read.schema(TRIAL_LOG_SCHEMA).parquet(root)
     return log if experiment is None else log.where(F.col("experiment") == experiment)
+
+
+# DuckDB reference SQL: the pinned model written under run 'pinned' and read back.
+MODEL_WRITE_SQL = """
+SELECT 'pinned' AS run_id, 'basket' AS side, basket AS key, factors, CAST(NULL AS DOUBLE) AS bias
+FROM model_basket_factors
+UNION ALL
+SELECT 'pinned', 'product', product, factors, bias FROM model_product_factors
+"""
