@@ -93,3 +93,20 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, root))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, sized by the user for the cluster."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df, *keys: str):
+    """Hash-partition ``df`` on ``keys`` into the session's shuffle partitions.
+
+    Used before a step that multiplies rows (a cross join with the
+    catalogue, sampled draws): the input is small, so adaptive execution
+    would coalesce its shuffle into very few tasks, and the expanded rows
+    would then be produced and sorted by those few. An explicit partition
+    count is left as it is.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)

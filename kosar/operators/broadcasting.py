@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def bounded_broadcast_counted(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """(``broadcast(df)`` or ``df``, its exact row count).
 
-    The count runs on the (small) table itself. Above the bound the frame
-    is returned unhinted and Spark plans a shuffled join instead.
+    The frame is broadcast only when it has at most ``max_rows`` rows; above
+    the bound it is returned unhinted and Spark plans a shuffled join.
     """
+    rows = df.count()
+    return (F.broadcast(df) if rows <= max_rows else df), rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def broadcast_if_within(df: DataFrame, rows: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its known row count is within the bound."""
+    return F.broadcast(df) if rows <= max_rows else df

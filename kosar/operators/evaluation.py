@@ -23,9 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kosar.config import spread
 from kosar.functions.hashing import DEFAULT_SEED, u01
 from kosar.functions.vectors import score
-from kosar.operators.broadcasting import bounded_broadcast
+from kosar.operators.broadcasting import bounded_broadcast, bounded_broadcast_counted
 from kosar.operators.ordering import with_global_position
 
 PRECISION_KS = (1, 3, 5, 10)
@@ -51,12 +52,11 @@ def per_basket(
     (product_id, factors, bias), either possibly covering only part of the
     dictionary; ``n_products`` is the dictionary size.
     """
-    cands = bounded_broadcast(
+    cands, n_cands = bounded_broadcast_counted(
         product_factors.select(
             F.col("product_id").alias("c_id"), F.col("factors").alias("c_f"), F.col("bias").alias("c_b")
         )
     )
-    n_cands = cands.count()
     n_plain = n_products - n_cands  # products without factors: score 0
 
     pos = (
@@ -79,7 +79,8 @@ def per_basket(
         return F.coalesce(F.sum(F.when(F.col("c_id").isNotNull() & cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
     compared = (
-        pos.join(cands, F.lit(True), "left")
+        spread(pos, "basket_id")
+        .join(cands, F.lit(True), "left")
         .withColumn("c_score", c_score)
         .groupBy("basket_id", "product_id", "rating", "score")
         .agg(
@@ -222,7 +223,7 @@ def sampled_auc(
         .join(cands, F.col("product_id") == F.col("c_id"), "left")
         .select("basket_id", "product_id", "w", score(F.col("w"), F.col("c_f"), F.col("c_b"), k).alias("score"))
     )
-    draws = pos.select(
+    draws = spread(pos, "basket_id").select(
         "basket_id", "w", "score", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("draw")
     ).withColumn(
         "neg_id", F.floor(u01(F.lit("neg"), F.col("basket_id"), F.col("draw"), seed=seed) * F.lit(n_products)).cast("long")

@@ -54,16 +54,26 @@ def with_global_position(
     )
 
 
+# At most this many distinct keys are numbered by one window in one task;
+# larger key sets take the distributed path above.
+SMALL_KEY_SET = 1_000_000
+
+
 def dense_codes_by_group(
-    df: DataFrame, group: str, key: str, code: str = "code"
+    df: DataFrame, group: str, key: str, code: str = "code", small_limit: int = SMALL_KEY_SET
 ) -> DataFrame:
     """Number the distinct ``key`` values of each ``group`` 0..n-1 in key order.
 
     Keys compare as UTF-8 bytes (Spark's binary string order), so case,
-    padding and Unicode normal form make different keys. One shuffle finds
-    the distinct pairs, one range shuffle orders all groups at once.
+    padding and Unicode normal form make different keys. The distinct pairs
+    are counted first: a key set of at most ``small_limit`` entries is
+    numbered by a ranking window (one sort, no checkpoint); a larger one by
+    the distributed global positions, one range shuffle for all groups.
     """
-    distinct = df.select(group, key).distinct()
+    distinct = _checkpoint(df.select(group, key).distinct())
+    if distinct.count() <= small_limit:
+        w = Window.partitionBy(group).orderBy(F.col(key))
+        return distinct.select(group, key, (F.row_number().over(w) - 1).cast("long").alias(code))
     positioned = with_global_position(distinct, [F.col(group), F.col(key)], "_pos")
     starts = positioned.groupBy(group).agg(F.min("_pos").alias("_start"))
     return (
@@ -72,8 +82,10 @@ def dense_codes_by_group(
     )
 
 
-def dense_codes(df: DataFrame, key: str, code: str = "code") -> DataFrame:
+def dense_codes(df: DataFrame, key: str, code: str = "code", small_limit: int = SMALL_KEY_SET) -> DataFrame:
     """Number the distinct values of one column 0..n-1 in byte order."""
-    distinct = df.select(key).distinct()
+    distinct = _checkpoint(df.select(key).distinct())
+    if distinct.count() <= small_limit:
+        return distinct.select(key, (F.row_number().over(Window.orderBy(F.col(key))) - 1).cast("long").alias(code))
     positioned = with_global_position(distinct, [F.col(key)], code)
     return positioned.select(key, code)

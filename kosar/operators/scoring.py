@@ -18,11 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kosar.config import spread
 from kosar.functions.vectors import score
-from kosar.operators.broadcasting import bounded_broadcast
+from kosar.operators.broadcasting import broadcast_if_within
 from kosar.operators.ordering import dense_codes
 
 DEFAULT_TOP_N = 5
+# Requests wanting at most this many products share a bounded ranking.
+SHORT_LIST = 20
 
 
 @dataclass
@@ -33,6 +36,7 @@ class FactorModel:
     products: DataFrame  # product string, factors array<double>, bias double
     k: int
     _catalogue: DataFrame | None = None
+    _catalogue_size: int = 0
 
 
 def catalogue(model: FactorModel) -> DataFrame:
@@ -46,9 +50,15 @@ def catalogue(model: FactorModel) -> DataFrame:
         model._catalogue = (
             model.products.join(codes, "product").select("product_id", "product", "factors", "bias").cache()
         )
+        model._catalogue_size = model._catalogue.count()
     return model._catalogue
 
 
+def catalogue_size(model: FactorModel) -> int:
+    catalogue(model)
+    return model._catalogue_size
+
+
 def keep_count(top_n: Column, candidates: Column, default: int = DEFAULT_TOP_N) -> Column:
     """How many ranks a request keeps, as the endpoint's ``head(n)`` does.
 
@@ -61,47 +71,66 @@ def keep_count(top_n: Column, candidates: Column, default: int = DEFAULT_TOP_N)
 
 
 def rank_baskets(
-    baskets: DataFrame, cat: DataFrame, k: int, seen: DataFrame | None = None
+    baskets: DataFrame,
+    cat: DataFrame,
+    k: int,
+    seen: DataFrame | None = None,
+    limit: int | None = None,
+    n_products: int | None = None,
 ) -> DataFrame:
     """Rank the catalogue for each basket of ``baskets`` (basket, factors).
 
-    Returns (basket, rank, product_id, product, score, candidates). With
-    ``seen`` (basket, product_id), those products are left out and ranks
-    are renumbered over what remains; ``candidates`` counts what remains.
-    The cross join keeps the basket partitioning, so the ranking window
-    needs no further shuffle.
+    Returns (basket, rank, product_id, score, candidates). With ``seen``
+    (basket, product_id of catalogue products), those products are left out
+    and ranks are renumbered over what remains; ``candidates`` is the number
+    of products left. With a literal ``limit`` only ranks up to it are kept,
+    which Catalyst turns into a per-basket limit inside the window. Only ids
+    and scores go through the ranking sort; the cross join keeps the basket
+    partitioning, so the window adds no shuffle.
     """
-    small = bounded_broadcast(cat.select("product_id", "product", F.col("factors").alias("_pf"), "bias"))
-    # Hash-partition the baskets so the cross join fans out over all tasks
-    # and its output already satisfies the ranking window's distribution.
-    scored = baskets.select("basket", F.col("factors").alias("_bf")).repartition("basket")
+    if n_products is None:
+        n_products = cat.count()
+    small = broadcast_if_within(cat.select("product_id", F.col("factors").alias("_pf"), "bias"), n_products)
+    scored = spread(baskets.select("basket", F.col("factors").alias("_bf")), "basket")
+    candidates = F.lit(n_products).cast("long")
     if seen is not None:
         seen_sets = seen.groupBy("basket").agg(F.collect_set("product_id").alias("_seen"))
         scored = scored.join(seen_sets, "basket", "left")
+        candidates = candidates - F.coalesce(F.size("_seen"), F.lit(0)).cast("long")
     scored = scored.crossJoin(small)
     if seen is not None:
         scored = scored.where(
             F.col("_seen").isNull() | ~F.array_contains(F.col("_seen"), F.col("product_id"))
         )
-    scored = scored.withColumn("score", score(F.col("_bf"), F.col("_pf"), F.col("bias"), k))
-    by_score = Window.partitionBy("basket").orderBy(F.col("score").desc(), F.col("product_id").asc())
-    whole = Window.partitionBy("basket")
-    return scored.select(
+    scored = scored.select(
         "basket",
-        F.row_number().over(by_score).alias("rank"),
         "product_id",
-        "product",
-        "score",
-        F.count(F.lit(1)).over(whole).alias("candidates"),
+        score(F.col("_bf"), F.col("_pf"), F.col("bias"), k).alias("score"),
+        candidates.alias("candidates"),
+    )
+    by_score = Window.partitionBy("basket").orderBy(F.col("score").desc(), F.col("product_id").asc())
+    ranked = scored.select(
+        "basket", F.row_number().over(by_score).alias("rank"), "product_id", "score", "candidates"
     )
+    return ranked if limit is None else ranked.where(F.col("rank") <= F.lit(int(limit)))
+
+
+def with_names(rows: DataFrame, cat: DataFrame, name: str = "product", n_products: int | None = None) -> DataFrame:
+    """Attach product text to rows keyed by product_id (broadcast lookup)."""
+    names = cat.select("product_id", F.col("product").alias(name))
+    if n_products is None:
+        n_products = cat.count()
+    return rows.join(broadcast_if_within(names, n_products), "product_id")
 
 
 def score_rank(requests: DataFrame, model: FactorModel) -> DataFrame:
     """Full ranking for every distinct known basket that is requested."""
     wanted = requests.where(F.col("basket").isNotNull()).select("basket").distinct()
     known = model.baskets.join(wanted, "basket", "left_semi")
-    ranked = rank_baskets(known, catalogue(model), model.k)
-    return ranked.select("basket", "rank", "product_id", "product", "score")
+    cat = catalogue(model)
+    n = catalogue_size(model)
+    ranked = rank_baskets(known, cat, model.k, n_products=n)
+    return with_names(ranked, cat, n_products=n).select("basket", "rank", "product_id", "product", "score")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -155,18 +184,33 @@ def answer(requests: DataFrame, model: FactorModel, seen_lines: DataFrame | None
     if seen_lines is not None:
         seen = (
             seen_lines.join(wanted, "basket", "left_semi")
-            .join(bounded_broadcast(cat.select("product", "product_id")), "product")
+            .join(broadcast_if_within(cat.select("product", "product_id"), catalogue_size(model)), "product")
             .select("basket", "product_id")
             .distinct()
         )
-    ranked = rank_baskets(known, cat, model.k, seen)
+    # Most requests want a few products. Baskets whose requests all want at
+    # most SHORT_LIST ranks are ranked under that literal bound; only baskets
+    # asked for long or negative top_n get their full ranking.
+    n_products = catalogue_size(model)
+    need = F.when(
+        F.coalesce(F.col("top_n"), F.lit(DEFAULT_TOP_N)) >= 0,
+        F.least(F.coalesce(F.col("top_n"), F.lit(DEFAULT_TOP_N)).cast("long"), F.lit(n_products).cast("long")),
+    ).otherwise(F.lit(n_products).cast("long"))
+    needs = ok.groupBy("basket").agg(F.max(need).alias("_need"))
+    short = known.join(needs.where(F.col("_need") <= SHORT_LIST).select("basket"), "basket", "left_semi")
+    long = known.join(needs.where(F.col("_need") > SHORT_LIST).select("basket"), "basket", "left_semi")
+    ranked = rank_baskets(short, cat, model.k, seen, limit=SHORT_LIST, n_products=n_products).unionByName(
+        rank_baskets(long, cat, model.k, seen, n_products=n_products)
+    )
     keep = keep_count(F.col("top_n"), F.col("candidates"))
-    picked = (
+    picked = with_names(
         ok.select("request_id", "basket", "top_n")
         .join(ranked, "basket")
         .where(F.col("rank") <= keep)
-        .select("request_id", "rank", "product_id", "product", "score")
-    )
+        .select("request_id", "rank", "product_id", "score"),
+        cat,
+        n_products=n_products,
+    ).select("request_id", "rank", "product_id", "product", "score")
     return Answers(classified, picked, model)
 
 
@@ -218,9 +262,9 @@ def request_records(answers: Answers, default_top_n: int = DEFAULT_TOP_N) -> Dat
 
 def request_outcomes(answers: Answers) -> DataFrame:
     """Requests per outcome: answered, empty, null_basket, unknown_basket."""
-    n_products = answers.model.products.agg(F.count(F.lit(1)).alias("_n"))
-    with_n = answers.requests.crossJoin(n_products)
-    keep = keep_count(F.col("top_n"), F.col("_n"))
+    n_products = catalogue_size(answers.model)
+    keep = keep_count(F.col("top_n"), F.lit(n_products))
+    with_n = answers.requests
     outcome = F.when(F.col("status") != "ok", F.col("status")).when(keep == 0, "empty").otherwise("answered")
     counts = with_n.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("requests"))
     spark = answers.requests.sparkSession
@@ -242,15 +286,15 @@ def recommend_all(model: FactorModel, n: int = DEFAULT_TOP_N) -> DataFrame:
     names are attached to the ``n`` survivors.
     """
     cat = catalogue(model)
-    small = bounded_broadcast(cat.select("product_id", F.col("factors").alias("_pf"), "bias"))
+    n_products = catalogue_size(model)
+    small = broadcast_if_within(cat.select("product_id", F.col("factors").alias("_pf"), "bias"), n_products)
     scored = (
-        model.baskets.select("basket", F.col("factors").alias("_bf"))
-        .repartition("basket")
+        spread(model.baskets.select("basket", F.col("factors").alias("_bf")), "basket")
         .crossJoin(small)
         .select("basket", "product_id", score(F.col("_bf"), F.col("_pf"), F.col("bias"), model.k).alias("score"))
     )
     w = Window.partitionBy("basket").orderBy(F.col("score").desc(), F.col("product_id").asc())
-    names = bounded_broadcast(cat.select("product_id", F.col("product").alias("product_name")))
+    names = broadcast_if_within(cat.select("product_id", F.col("product").alias("product_name")), n_products)
     return (
         scored.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)

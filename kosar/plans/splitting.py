@@ -80,12 +80,11 @@ def write_split(data: SplitData, folder: str) -> dict[str, str]:
 
 
 def write_triplets(data: SplitData, folder: str) -> dict[str, str]:
-    """Write the coded train and test triplets as two tables under ``folder``."""
-    paths = {"train": f"{folder}/train_triplets", "test": f"{folder}/test_triplets"}
-    columns = ["basket_id", "product_id", "rating"]
-    data.train_triplets().select(*columns).write.mode("overwrite").parquet(paths["train"])
-    data.test_triplets().select(*columns).write.mode("overwrite").parquet(paths["test"])
-    return paths
+    """Write coded train and test triplets in one job, one folder per split."""
+    data.triplets.select("basket_id", "product_id", "rating", "split").write.mode("overwrite").partitionBy(
+        "split"
+    ).parquet(f"{folder}/triplets")
+    return {name: f"{folder}/triplets/split={name}" for name in ("train", "test")}
 
 
 # DuckDB reference SQL: the coded triplets, extending the split and rating CTEs.

@@ -55,20 +55,28 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 # ---------------------------------------------------------------- dictionaries
 
 def write_dictionaries(fitted: DataFrame, folder: str) -> None:
-    """One (key, code) table per dictionary; a rerun replaces, never appends."""
-    for name in DICTIONARY_NAMES:
-        (
-            fitted.where(F.col("dictionary") == name)
-            .select("key", "code")
-            .write.mode("overwrite")
-            .parquet(f"{folder}/{name}")
-        )
+    """Write the dictionaries in one job; a rerun replaces, never appends.
+
+    The table is partitioned by dictionary name, so each dictionary is its
+    own folder ``<folder>/dictionary=<name>`` holding a (key, code) table.
+    """
+    (
+        fitted.select("key", "code", "dictionary")
+        .write.mode("overwrite")
+        .partitionBy("dictionary")
+        .parquet(folder)
+    )
+
+
+def dictionary_path(folder: str, name: str) -> str:
+    return f"{folder}/dictionary={name}"
 
 
 def read_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """The three dictionaries read back as (dictionary, key, code)."""
     parts = [
-        spark.read.parquet(f"{folder}/{name}").select(F.lit(name).alias("dictionary"), "key", "code")
+        spark.read.schema("key string, code long").parquet(dictionary_path(folder, name))
+        .select(F.lit(name).alias("dictionary"), "key", "code")
         for name in DICTIONARY_NAMES
     ]
     out = parts[0]

@@ -51,3 +51,15 @@ def test_global_position_is_dense_and_ordered(spark):
     df = spark.range(0, 5000, 1, 9).select((F.col("id") * 7919 % 5000).alias("v"))
     out = with_global_position(df, [F.col("v")], "pos", partitions=11)
     assert out.where(F.col("pos") != F.col("v")).count() == 0
+
+
+def test_distributed_and_window_codes_agree(spark, odd):
+    from kosar.operators.ordering import dense_codes_by_group
+
+    lines = tables.basket_lines(spark, odd).where(F.col("basket").isNotNull())
+    keyed = lines.select(F.lit("basket").alias("d"), F.col("basket").alias("k")).unionByName(
+        lines.where(F.col("product").isNotNull()).select(F.lit("product").alias("d"), F.col("product").alias("k"))
+    )
+    small = dense_codes_by_group(keyed, "d", "k", "c")
+    large = dense_codes_by_group(keyed, "d", "k", "c", small_limit=0)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
