@@ -71,7 +71,8 @@ def key_lookup(requests: DataFrame, model_baskets: DataFrame) -> DataFrame:
     'ok', 'null_basket' or 'unknown_basket' and the code when 'ok'.
     """
     codes = fit_one(model_baskets, "basket").withColumnsRenamed({"key": "basket", "code": "basket_id"})
-    distinct_requests = requests.dropDuplicates(["request_id"]).select("request_id", "basket")
+    # Rows equal in request_id are copies, so distinct rows are distinct requests.
+    distinct_requests = requests.select("request_id", "basket").distinct()
     joined = distinct_requests.join(codes, "basket", "left")
     status = (
         F.when(F.col("basket").isNull(), "null_basket")

@@ -134,8 +134,14 @@ def score_rank(requests: DataFrame, model: FactorModel) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; replayed deliveries repeat whole rows."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    Replayed deliveries repeat whole rows (rows equal in request_id are
+    copies), so a plain ``distinct`` suffices: a hash aggregate on the row
+    that combines copies map-side, where keeping one row per id would need a
+    sort-based aggregate over the text columns.
+    """
+    return requests.distinct()
 
 
 def classify_requests(requests: DataFrame, model: FactorModel) -> DataFrame:
