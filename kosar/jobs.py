@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 
 from kosar.config import work_path
 from kosar.operators import dedup as dedup_ops
-from kosar.operators import encoding, holdout, interactions, ratings, shuffling, validation
-from kosar.plans import splitting
-from kosar.sources import tables
+from kosar.operators import encoding, evaluation, holdout, interactions, ratings, scoring, shuffling, sketches, validation
+from kosar.operators.bpr import BPRModel, BPRParams
+from kosar.operators.scoring import FactorModel
+from kosar.plans import evaluation as evaluation_plan
+from kosar.plans import serving, splitting, training
+from kosar.plans.preparation import PreparedPaths
+from kosar.plans.preparation import prepare_lines as run_preparation
+from kosar.sources import prediction_log as log_store
+from kosar.sources import store, tables
 
 
 # ----------------------------------------------------------------- validation
@@ -180,8 +186,6 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def pinned_model(spark: SparkSession, folder: str):
     """The pinned model from the folder's two factor tables."""
-    from kosar.operators.scoring import FactorModel
-
     products = tables.model_product_factors(spark, folder)
     k = products.select(F.max(F.size("factors"))).first()[0] or 0
     return FactorModel(tables.model_basket_factors(spark, folder), products, int(k))
@@ -192,14 +196,10 @@ def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_rank(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import scoring
-
     return scoring.score_rank(tables.recommend_requests(spark, folder), pinned_model(spark, folder))
 
 
 def _answers(spark: SparkSession, folder: str, exclude_seen: bool = False):
-    from kosar.operators import scoring
-
     seen = None
     if exclude_seen:
         seen = validation.valid_lines(tables.basket_lines(spark, folder)).select("basket", "product")
@@ -207,169 +207,121 @@ def _answers(spark: SparkSession, folder: str, exclude_seen: bool = False):
 
 
 def top_n(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import scoring
-
     return scoring.top_n_rows(_answers(spark, folder)).select("request_id", "rank", "product_id", "score")
 
 
 def recommend(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import scoring
-
     return scoring.top_n_rows(_answers(spark, folder))
 
 
 def recommend_exclude_seen(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import scoring
-
     return scoring.top_n_rows(_answers(spark, folder, exclude_seen=True))
 
 
 def response_maps(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import scoring
-
     return scoring.response_maps(_answers(spark, folder)).select("request_id", "product_name", "score")
 
 
 def request_record(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import scoring
-
     return scoring.request_records(_answers(spark, folder))
 
 
 def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import scoring
-
     return scoring.request_outcomes(_answers(spark, folder))
 
 
 def _serving_paths(spark: SparkSession, name: str):
-    from kosar.plans.serving import ServingPaths
-
     out = work_path(spark, name)
-    return ServingPaths(log=f"{out}/prediction_log", rejects=f"{out}/rejects")
+    return serving.ServingPaths(log=f"{out}/prediction_log", rejects=f"{out}/rejects")
 
 
 def answer_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the request table: log records, write rejects, return the records."""
-    from kosar.plans.serving import answer_requests as serve
-
     paths = _serving_paths(spark, "answer_requests")
-    return serve(spark, tables.recommend_requests(spark, folder), pinned_model(spark, folder), paths)
+    return serving.answer_requests(spark, tables.recommend_requests(spark, folder), pinned_model(spark, folder), paths)
 
 
 def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the request table twice; the log keeps one record per request."""
-    from kosar.plans.serving import answer_requests as serve
-    from kosar.sources.prediction_log import read_log
-
     paths = _serving_paths(spark, "prediction_log")
     model = pinned_model(spark, folder)
     requests = tables.recommend_requests(spark, folder)
-    serve(spark, requests, model, paths)
-    serve(spark, requests, model, paths)
-    return read_log(spark, paths.log)
+    serving.answer_requests(spark, requests, model, paths)
+    serving.answer_requests(spark, requests, model, paths)
+    return log_store.read_log(spark, paths.log)
 
 
 def recommend_all_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Write the default top 5 of every model basket and read the table back."""
-    from kosar.plans.serving import write_recommendations
-
     out = work_path(spark, "recommend_all_baskets")
-    write_recommendations(pinned_model(spark, folder), out)
+    serving.write_recommendations(pinned_model(spark, folder), out)
     return spark.read.parquet(out)
 
 
 # ----------------------------------------------------------------- evaluation
 
 def _pinned_basket_table(spark: SparkSession, folder: str):
-    from kosar.plans import evaluation as plan
-
     data = _split_data(spark, folder)
-    return data, plan.basket_table(data, pinned_model(spark, folder))
+    return data, evaluation_plan.basket_table(data, pinned_model(spark, folder))
 
 
 def holdout_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import evaluation
 
     _, table = _pinned_basket_table(spark, folder)
     return evaluation.holdout_ranks(table)
 
 
 def rmse(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import evaluation
-
     data, table = _pinned_basket_table(spark, folder)
     lo, hi = evaluation.rating_range(data.train_triplets())
     return evaluation.rmse_per_basket(table, lo, hi)
 
 
 def rmse_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import evaluation
-
     data, table = _pinned_basket_table(spark, folder)
     lo, hi = evaluation.rating_range(data.train_triplets())
     return evaluation.rmse_pooled(table, lo, hi)
 
 
 def precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import evaluation
-
     return evaluation.precision_at_k(_pinned_basket_table(spark, folder)[1])
 
 
 def recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import evaluation
-
     return evaluation.recall_at_k(_pinned_basket_table(spark, folder)[1])
 
 
 def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import evaluation
-
     return evaluation.ndcg_at_k(_pinned_basket_table(spark, folder)[1])
 
 
 def auc(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import evaluation
-
     return evaluation.auc(_pinned_basket_table(spark, folder)[1])
 
 
 def auc_sampled(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.plans import evaluation as plan
-
-    return plan.sampled_auc(_split_data(spark, folder), pinned_model(spark, folder))
+    return evaluation_plan.sampled_auc(_split_data(spark, folder), pinned_model(spark, folder))
 
 
 def evaluate_pinned_model(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.plans import evaluation as plan
-
-    return plan.evaluate(_split_data(spark, folder), pinned_model(spark, folder))
+    return evaluation_plan.evaluate(_split_data(spark, folder), pinned_model(spark, folder))
 
 
 def popularity_auc(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.plans import evaluation as plan
-
-    return plan.popularity_auc(_split_data(spark, folder))
+    return evaluation_plan.popularity_auc(_split_data(spark, folder))
 
 
 # ------------------------------------------------------------------- sketches
 
 def approx_basket_count(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import sketches
-
     return sketches.approx_basket_count(tables.basket_lines(spark, folder))
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import sketches
-
     return sketches.approx_distinct_keys(tables.basket_lines(spark, folder))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators import sketches
-
     return sketches.approx_top_products(dedup_ops.priority_dedup(tables.basket_lines(spark, folder)))
 
 
@@ -377,16 +329,12 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The preprocessing job over the basket_lines table."""
-    from kosar.plans.preparation import PreparedPaths, prepare_lines as run
-
     paths = PreparedPaths.under(work_path(spark, "prepare_lines"))
-    return run(spark, tables.basket_lines(spark, folder), paths)
+    return run_preparation(spark, tables.basket_lines(spark, folder), paths)
 
 
 def encoder_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three dictionaries (twice: a rerun replaces) and read them back."""
-    from kosar.sources import store
-
     fitted = encoding.ordinal_fit(tables.basket_lines(spark, folder))
     out = work_path(spark, "encoder_write")
     store.write_dictionaries(fitted, out)
@@ -396,8 +344,6 @@ def encoder_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pinned model under a run (twice: a rerun replaces) and read it back."""
-    from kosar.sources import store
-
     root = work_path(spark, "model_store")
     model = pinned_model(spark, folder)
     run_id = "pinned"
@@ -425,16 +371,11 @@ def _factor_rows(model) -> DataFrame:
 
 
 def _fit_and_write(spark: SparkSession, folder: str, name: str, **changes) -> DataFrame:
-    from kosar.operators.bpr import BPRParams
-    from kosar.plans import training
-
     data = _split_data(spark, folder)
     model = training.fit(data, BPRParams(**{**CHECK_PARAMS, **changes}))
     out = work_path(spark, name)
     model.baskets.write.mode("overwrite").parquet(f"{out}/basket_factors")
     model.products.write.mode("overwrite").parquet(f"{out}/product_factors")
-    from kosar.operators.bpr import BPRModel
-
     return _factor_rows(
         BPRModel(
             spark.read.parquet(f"{out}/basket_factors"),
@@ -456,9 +397,6 @@ def bpr_epoch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def experiment(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.operators.bpr import BPRParams
-    from kosar.plans import training
-
     return training.experiment(_split_data(spark, folder), BPRParams(**CHECK_PARAMS))
 
 
@@ -469,9 +407,6 @@ def _training_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def run_trial(spark: SparkSession, folder: str) -> DataFrame:
     """Trial 0 of the search: logged, with its model saved under the run."""
-    from kosar.plans import training
-    from kosar.sources import store
-
     models, trials = _training_paths(spark, "run_trial")
     result = training.run_trial(spark, _split_data(spark, folder), EXPERIMENT, "trial-0", 0, models, trials)
     return spark.createDataFrame([result.row], store.TRIAL_LOG_SCHEMA).select(
@@ -480,8 +415,6 @@ def run_trial(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
-    from kosar.plans import training
-
     models, trials = _training_paths(spark, "parameter_search")
     rows = training.parameter_search(spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1)
     return rows.select("trial", "k", "max_iter", "learning_rate", "lambda_reg", "seed", "rmse", "best")
@@ -489,9 +422,6 @@ def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def trial_log(spark: SparkSession, folder: str) -> DataFrame:
     """Log the search's trials under two run ids and read the log back."""
-    from kosar.plans import training
-    from kosar.sources import store
-
     models, trials = _training_paths(spark, "trial_log")
     training.parameter_search(
         spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1, run_prefix="first"
@@ -507,9 +437,6 @@ def trial_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def retrain_and_answer(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain on the lines, pin the best run, answer the requests with it."""
-    from kosar.plans import serving, training
-    from kosar.sources import store
-
     models, trials = _training_paths(spark, "retrain_and_answer")
     search = training.parameter_search(spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1)
     best = search.where(F.col("best")).select("run_id").first()
