@@ -127,3 +127,8 @@ UNION ALL
 SELECT DISTINCT 'product', product FROM test
 WHERE product NOT IN (SELECT product FROM train)
 """
+
+
+def basket_filter(lines: DataFrame, basket: str) -> DataFrame:
+    """The lines of one basket, compared byte for byte (pushed to the scan)."""
+    return lines.where(F.col("basket") == F.lit(basket))

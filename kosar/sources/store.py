@@ -44,10 +44,10 @@ TRIAL_LOG_SCHEMA = T.StructType(
 )
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` if none exists yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
