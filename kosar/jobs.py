@@ -445,3 +445,18 @@ def retrain_and_answer(spark: SparkSession, folder: str) -> DataFrame:
     model = store.load_model(spark, models, best["run_id"])
     paths = _serving_paths(spark, "retrain_and_answer")
     return serving.answer_requests(spark, tables.recommend_requests(spark, folder), model, paths)
+
+
+# -------------------------------------------------------------- profiling etc.
+
+def basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated baskets and lines per basket size."""
+    return interactions.basket_sizes(dedup_ops.priority_dedup(tables.basket_lines(spark, folder)))
+
+
+def popular_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity top-N for requests naming a basket the pinned model lacks."""
+    answers = scoring.answer(tables.recommend_requests(spark, folder), pinned_model(spark, folder))
+    unknown = answers.requests.where(F.col("status") == "unknown_basket")
+    popularity = interactions.product_popularity(_train(spark, folder))
+    return interactions.popular_fallback(unknown, popularity)

@@ -52,3 +52,37 @@ def product_popularity(train_lines: DataFrame) -> DataFrame:
     counts = train_lines.groupBy("product").agg(F.count(F.lit(1)).alias("baskets"))
     ranked = with_global_position(counts, [F.col("baskets").desc(), F.col("product").asc()], "_pos")
     return ranked.select("product", "baskets", (F.col("_pos") + 1).cast("int").alias("rank"))
+
+
+def basket_sizes(dedup: DataFrame) -> DataFrame:
+    """Baskets and lines per basket size (distinct products after dedup).
+
+    Size-1 baskets lose their only line to the holdout and go cold; the
+    largest sizes bound the per-basket windows of the split.
+    """
+    sizes = dedup.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))
+    return sizes.groupBy("size").agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum("size").cast("long").alias("lines")
+    )
+
+
+def popular_fallback(rejected: DataFrame, popularity: DataFrame, n_default: int = 5) -> DataFrame:
+    """Popularity top-N for requests whose basket the model does not know.
+
+    ``rejected`` holds distinct requests (request_id, top_n) and
+    ``popularity`` (product, baskets, rank) from :func:`product_popularity`.
+    ``top_n`` follows the serving rules: null means ``n_default``, a
+    negative value drops that many from the end of the popularity list.
+    The list is small (one row per product), so it is broadcast after a
+    size check; each request keeps a prefix of it.
+    """
+    from kosar.operators.broadcasting import bounded_broadcast_counted
+    from kosar.operators.scoring import keep_count
+
+    ranked, n_products = bounded_broadcast_counted(popularity)
+    keep = keep_count(F.col("top_n"), F.lit(n_products), n_default)
+    return (
+        rejected.select("request_id", "top_n")
+        .join(ranked, F.col("rank") <= keep)
+        .select("request_id", "rank", F.col("product").alias("product_name"), "baskets")
+    )

@@ -162,3 +162,30 @@ WITH {_ctes()},
 pop AS (SELECT product, count(*) AS baskets FROM train GROUP BY product)
 SELECT product, baskets, CAST(row_number() OVER (ORDER BY baskets DESC, product) AS INTEGER) AS rank FROM pop
 """
+
+
+BASKET_SIZES_SQL = f"""
+WITH {_ctes()},
+sizes AS (SELECT basket, count(*) AS size FROM dedup GROUP BY basket)
+SELECT size, count(*) AS baskets, sum(size) AS lines FROM sizes GROUP BY size
+"""
+
+
+def _fallback_sql() -> str:
+    from kosar.operators.scoring import keep_sql
+
+    return f"""
+WITH {_ctes()},
+pop AS (SELECT product, count(*) AS baskets FROM train GROUP BY product),
+ranked AS (SELECT product, baskets, CAST(row_number() OVER (ORDER BY baskets DESC, product) AS INTEGER) AS rank FROM pop),
+n AS (SELECT count(*) AS n FROM ranked),
+req AS (SELECT DISTINCT ON (request_id) * FROM recommend_requests),
+unknown AS (SELECT * FROM req WHERE basket IS NOT NULL
+            AND basket NOT IN (SELECT basket FROM model_basket_factors))
+SELECT u.request_id, r.rank, r.product AS product_name, r.baskets
+FROM unknown u, ranked r, n
+WHERE r.rank <= {keep_sql('u.top_n', 'n.n')}
+"""
+
+
+POPULAR_FALLBACK_SQL = _fallback_sql()

@@ -39,6 +39,8 @@ CASES = [
     (jobs.relevance_filter, splitting.RELEVANCE_FILTER_SQL),
     (jobs.evaluation_split, splitting.EVALUATION_SPLIT_SQL),
     (jobs.product_popularity, splitting.PRODUCT_POPULARITY_SQL),
+    (jobs.basket_sizes, splitting.BASKET_SIZES_SQL),
+    (jobs.popular_fallback, splitting.POPULAR_FALLBACK_SQL),
 ]
 
 
