@@ -167,6 +167,10 @@ class Answers:
     def ok(self) -> DataFrame:
         return self.requests.where(F.col("status") == "ok")
 
+    def release(self) -> None:
+        """Drop the cached request classification (a stream does it per batch)."""
+        self.requests.unpersist()
+
     def rejected(self) -> DataFrame:
         return self.requests.where(F.col("status") != "ok").select(
             "request_id", "basket", "top_n", "requested_at", F.col("status").alias("reason")

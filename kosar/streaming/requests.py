@@ -40,7 +40,7 @@ def start_request_stream(
     catalogue(model)
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        answer_requests(batch.sparkSession, batch, model, paths)
+        answer_requests(batch.sparkSession, batch, model, paths, release=True)
 
     writer = (
         request_source(spark, source_dir, max_files_per_trigger)
