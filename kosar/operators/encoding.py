@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kosar.operators.ordering import dense_codes, dense_codes_by_group
+from kosar.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 from kosar.operators.validation import valid_lines
 
 # Dictionary name -> the line column it numbers, and the code column it adds.
@@ -42,17 +43,19 @@ def fit_one(values: DataFrame, column: str) -> DataFrame:
     return dense_codes(values.select(F.col(column).alias("key")), "key", "code")
 
 
-def ordinal_encode(lines: DataFrame, fitted: DataFrame) -> DataFrame:
+def ordinal_encode(lines: DataFrame, fitted: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Valid lines with basket_id, user_id and product_id attached.
 
-    Equi-joins on the raw keys; Spark turns a join with a small dictionary
-    into a broadcast at run time and splits skewed keys (one owner may hold a
-    large share of all lines) when adaptive execution is on.
+    Equi-joins on the raw keys. One owner, one popular product or one
+    replayed basket may hold a large share of the lines, so each join salts
+    the keys whose line count reaches ``rows_per_task``.
     """
     encoded = valid_lines(lines)
     for name, (column, code) in DICTIONARIES.items():
         d = dictionary(fitted, name).withColumnsRenamed({"key": column, "code": code})
-        encoded = encoded.join(d, column, "inner")
+        counts = encoded.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        hot = hot_keys(counts, [column], "_n", rows_per_task)
+        encoded = salted_join(encoded, d, [column], hot, [F.col("line_id")])
     return encoded
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kosar.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
+
 
 def user_product_counts(lines: DataFrame) -> DataFrame:
     """(user_key, product, n_product): lines per owner and product.
@@ -34,12 +36,30 @@ def user_basket_counts(lines: DataFrame) -> DataFrame:
     return user_basket_pairs(lines).groupBy("user_key").agg(F.count(F.lit(1)).alias("n_baskets"))
 
 
-def rate_lines(lines: DataFrame) -> DataFrame:
-    """Lines with n_baskets, n_product and rating = n_product / n_baskets."""
-    rated = lines.join(user_basket_counts(lines), "user_key", "left").join(
-        user_product_counts(lines), ["user_key", "product"], "left"
+def pair_ratings(lines: DataFrame) -> DataFrame:
+    """(user_key, product, n_product, n_baskets, rating) for every pair present.
+
+    Joining the two count tables happens at the (owner, product) grain, so an
+    owner with many lines contributes one row per product here, not one per
+    line.
+    """
+    return (
+        user_product_counts(lines)
+        .join(user_basket_counts(lines), "user_key")
+        .withColumn("rating", F.col("n_product") / F.col("n_baskets"))
     )
-    return rated.withColumn("rating", F.col("n_product") / F.col("n_baskets"))
+
+
+def rate_lines(lines: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Lines with n_baskets, n_product and rating = n_product / n_baskets.
+
+    One (owner, product) pair can hold many lines (an owner with a large
+    share of all lines, a product on most of their baskets), so the join back
+    to the lines salts pairs with at least ``rows_per_task`` lines.
+    """
+    pairs = pair_ratings(lines)
+    hot = hot_keys(pairs, ["user_key", "product"], "n_product", rows_per_task)
+    return salted_join(lines, pairs, ["user_key", "product"], hot, [F.col("basket")])
 
 
 def user_product_share(dedup: DataFrame) -> DataFrame:
@@ -56,22 +76,27 @@ def user_product_share(dedup: DataFrame) -> DataFrame:
 
 def rating_lookup(train: DataFrame) -> DataFrame:
     """One train rating per (user_key, product), from the counts directly."""
-    return (
-        user_product_counts(train)
-        .join(user_basket_counts(train), "user_key")
-        .select("user_key", "product", (F.col("n_product") / F.col("n_baskets")).alias("rating"))
-    )
+    return pair_ratings(train).select("user_key", "product", "rating")
 
 
-def test_ratings(test: DataFrame, train: DataFrame) -> DataFrame:
+def test_ratings(test: DataFrame, train: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Ratings for held-out lines from train data, with fallbacks.
 
     The owner's train rating for the product when there is one ('train');
     else ``1 / n_baskets`` for an owner with train lines ('imputed'); else
-    rating 1 with n_baskets 1 ('cold_user').
+    rating 1 with n_baskets 1 ('cold_user'). An owner holds one test line per
+    basket, so owners with at least ``rows_per_task`` train baskets are
+    salted in the join by owner.
     """
-    joined = test.join(rating_lookup(train), ["user_key", "product"], "left").join(
-        user_basket_counts(train), "user_key", "left"
+    users = user_basket_counts(train)
+    hot = hot_keys(users, ["user_key"], "n_baskets", rows_per_task)
+    joined = salted_join(
+        test.join(rating_lookup(train), ["user_key", "product"], "left"),
+        users,
+        ["user_key"],
+        hot,
+        [F.col("basket")],
+        how="left",
     )
     source = (
         F.when(F.col("rating").isNotNull(), "train")

@@ -22,6 +22,7 @@ from kosar.config import spread
 from kosar.functions.vectors import score
 from kosar.operators.broadcasting import broadcast_if_within
 from kosar.operators.ordering import dense_codes
+from kosar.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 
 DEFAULT_TOP_N = 5
 # Requests wanting at most this many products share a bounded ranking.
@@ -177,7 +178,12 @@ class Answers:
         )
 
 
-def answer(requests: DataFrame, model: FactorModel, seen_lines: DataFrame | None = None) -> Answers:
+def answer(
+    requests: DataFrame,
+    model: FactorModel,
+    seen_lines: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> Answers:
     """Top-N products for every answerable request.
 
     ``seen_lines`` (basket, product) makes the ranking leave out products
@@ -206,18 +212,22 @@ def answer(requests: DataFrame, model: FactorModel, seen_lines: DataFrame | None
         F.coalesce(F.col("top_n"), F.lit(DEFAULT_TOP_N)) >= 0,
         F.least(F.coalesce(F.col("top_n"), F.lit(DEFAULT_TOP_N)).cast("long"), F.lit(n_products).cast("long")),
     ).otherwise(F.lit(n_products).cast("long"))
-    needs = ok.groupBy("basket").agg(F.max(need).alias("_need"))
+    needs = ok.groupBy("basket").agg(F.max(need).alias("_need"), F.count(F.lit(1)).alias("_requests"))
     short = known.join(needs.where(F.col("_need") <= SHORT_LIST).select("basket"), "basket", "left_semi")
     long = known.join(needs.where(F.col("_need") > SHORT_LIST).select("basket"), "basket", "left_semi")
     ranked = rank_baskets(short, cat, model.k, seen, limit=SHORT_LIST, n_products=n_products).unionByName(
         rank_baskets(long, cat, model.k, seen, n_products=n_products)
     )
     keep = keep_count(F.col("top_n"), F.col("candidates"))
+    # A basket asked about very often is a hot join key: its requests are
+    # spread over buckets and its ranked rows copied to each bucket.
+    hot = hot_keys(needs, ["basket"], "_requests", rows_per_task)
+    matched = salted_join(
+        ok.select("request_id", "basket", "top_n"), ranked, ["basket"], hot, [F.col("request_id")],
+        condition=F.col("rank") <= keep,
+    )
     picked = with_names(
-        ok.select("request_id", "basket", "top_n")
-        .join(ranked, "basket")
-        .where(F.col("rank") <= keep)
-        .select("request_id", "rank", "product_id", "score"),
+        matched.select("request_id", "rank", "product_id", "score"),
         cat,
         n_products=n_products,
     ).select("request_id", "rank", "product_id", "product", "score")

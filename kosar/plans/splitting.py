@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kosar.functions.hashing import DEFAULT_SEED
 from kosar.operators import encoding, holdout, ratings
+from kosar.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 
 
 @dataclass
@@ -44,14 +45,17 @@ class SplitData:
         return self.triplets.where(F.col("split") == "test")
 
 
-def attach_codes(df: DataFrame, fitted: DataFrame) -> DataFrame:
+def attach_codes(df: DataFrame, fitted: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Add basket_id and product_id; popular products are salted in the join."""
     basket_codes = encoding.dictionary(fitted, "basket").withColumnsRenamed(
         {"key": "basket", "code": "basket_id"}
     )
     product_codes = encoding.dictionary(fitted, "product").withColumnsRenamed(
         {"key": "product", "code": "product_id"}
     )
-    return df.join(basket_codes, "basket").join(product_codes, "product")
+    hot = hot_keys(df.groupBy("product").agg(F.count(F.lit(1)).alias("_n")), ["product"], "_n", rows_per_task)
+    with_baskets = df.join(basket_codes, "basket")
+    return salted_join(with_baskets, product_codes, ["product"], hot, [F.col("basket")])
 
 
 def build_split(lines: DataFrame, seed: int = DEFAULT_SEED, fitted: DataFrame | None = None) -> SplitData:
