@@ -12,7 +12,8 @@ counts being joined back), so hot keys are salted explicitly instead:
   columns, spreading them over ``ceil(rows / rows_per_task)`` buckets;
 * the small side's rows for that key are replicated once per bucket.
 
-Cold keys keep salt 0 and join exactly as before.
+Cold keys keep salt 0 and join exactly as before. When no key is hot (one
+cheap check of the counts), the plain join is planned and nothing is salted.
 """
 
 from __future__ import annotations
@@ -48,6 +49,15 @@ def salted_join(
     over its buckets; ``how`` is 'inner' or 'left' (``big`` is the outer
     side); ``condition`` is an extra join condition over both sides.
     """
+    if hot.isEmpty():
+        if condition is None:
+            return big.join(small, keys, how)
+        joined = big.alias("_b").join(
+            small.alias("_s"), [F.col(f"_b.{k}") == F.col(f"_s.{k}") for k in keys] + [condition], how
+        )
+        return joined.select(
+            *[F.col(f"_b.{c}") for c in big.columns], *[F.col(f"_s.{c}") for c in small.columns if c not in keys]
+        )
     salts = F.broadcast(hot)
     big_salted = big.join(salts, keys, "left").withColumn(
         _SALT, F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col(_SALTS)).cast("int"), F.lit(0))

@@ -45,15 +45,23 @@ class SplitData:
         return self.triplets.where(F.col("split") == "test")
 
 
-def attach_codes(df: DataFrame, fitted: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Add basket_id and product_id; popular products are salted in the join."""
+def attach_codes(
+    df: DataFrame, fitted: DataFrame, rows_per_task: int = ROWS_PER_TASK, product_counts: DataFrame | None = None
+) -> DataFrame:
+    """Add basket_id and product_id; popular products are salted in the join.
+
+    ``product_counts`` (product, _n) may be given when a cheaper source of
+    the per-product line counts exists (the cached split).
+    """
     basket_codes = encoding.dictionary(fitted, "basket").withColumnsRenamed(
         {"key": "basket", "code": "basket_id"}
     )
     product_codes = encoding.dictionary(fitted, "product").withColumnsRenamed(
         {"key": "product", "code": "product_id"}
     )
-    hot = hot_keys(df.groupBy("product").agg(F.count(F.lit(1)).alias("_n")), ["product"], "_n", rows_per_task)
+    if product_counts is None:
+        product_counts = df.groupBy("product").agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(product_counts, ["product"], "_n", rows_per_task)
     with_baskets = df.join(basket_codes, "basket")
     return salted_join(with_baskets, product_codes, ["product"], hot, [F.col("basket")])
 
@@ -69,7 +77,8 @@ def build_split(lines: DataFrame, seed: int = DEFAULT_SEED, fitted: DataFrame |
     test_rated = ratings.test_ratings(test, train)
     train_part = train_rated.select(F.lit("train").alias("split"), "basket", "product", "rating")
     test_part = test_rated.select(F.lit("test").alias("split"), "basket", "product", "rating")
-    triplets = attach_codes(train_part.unionByName(test_part), fitted).select(
+    product_counts = split.groupBy("product").agg(F.count(F.lit(1)).alias("_n"))
+    triplets = attach_codes(train_part.unionByName(test_part), fitted, product_counts=product_counts).select(
         "split", "basket", "product", "basket_id", "product_id", "rating"
     )
     return SplitData(fitted, split, train_rated, test_rated, triplets)
