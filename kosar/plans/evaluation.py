@@ -8,7 +8,6 @@ basket or product the model does not know simply has no factors (zeros).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kosar.operators import evaluation
 from kosar.operators.scoring import FactorModel

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from kosar.operators import scoring
 from kosar.operators.scoring import FactorModel
