@@ -28,6 +28,7 @@ from kosar.functions.hashing import DEFAULT_SEED, u01
 from kosar.functions.vectors import score
 from kosar.operators.broadcasting import bounded_broadcast, bounded_broadcast_counted
 from kosar.operators.ordering import with_global_position
+from kosar.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 
 PRECISION_KS = (1, 3, 5, 10)
 TOP_K = 10
@@ -241,12 +242,16 @@ def sampled_auc(
     return per.agg(F.avg("auc").alias("auc"))
 
 
-def popularity_auc(test: DataFrame, train: DataFrame, products: DataFrame) -> DataFrame:
+def popularity_auc(
+    test: DataFrame, train: DataFrame, products: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """AUC when every basket ranks products by their number of train triplets.
 
     ``products`` is the dictionary (product_id, ...). The number of products
     less popular than a value comes from one distributed ordering of the
     products by popularity, so no basket is compared with the catalogue.
+    Popular products are hot join keys for the lines; their popularity is
+    their train line count, so it names them for salting directly.
     """
     pop = (
         products.select("product_id")
@@ -256,11 +261,15 @@ def popularity_auc(test: DataFrame, train: DataFrame, products: DataFrame) -> Da
     n_products = products.count()
     ordered = with_global_position(pop, [F.col("pop").asc(), F.col("product_id").asc()], "_pos")
     below = ordered.groupBy("pop").agg(F.min("_pos").alias("below"))
-    pos = test.select("basket_id", "product_id").join(pop, "product_id").join(below, "pop")
+    hot = hot_keys(pop, ["product_id"], "pop", rows_per_task)
+    pos = salted_join(test.select("basket_id", "product_id"), pop, ["product_id"], hot, [F.col("basket_id")]).join(
+        below, "pop"
+    )
+    train_pop = salted_join(
+        train.select("basket_id", "product_id"), pop, ["product_id"], hot, [F.col("basket_id")]
+    ).select("basket_id", F.col("pop").alias("t_pop"))
     own = (
-        train.select("basket_id", F.col("product_id").alias("t_id"))
-        .join(pop.withColumnRenamed("product_id", "t_id").withColumnRenamed("pop", "t_pop"), "t_id")
-        .join(pos.select("basket_id", "pop"), "basket_id")
+        train_pop.join(pos.select("basket_id", "pop"), "basket_id")
         .groupBy("basket_id")
         .agg(
             F.count(F.lit(1)).alias("n_train"),
@@ -271,4 +280,3 @@ def popularity_auc(test: DataFrame, train: DataFrame, products: DataFrame) -> Da
     negatives = _lit_long(n_products) - F.col("n_train") - 1
     per = joined.select(F.when(negatives > 0, (F.col("below") - F.col("train_lower")) / negatives).alias("auc"))
     return per.agg(F.avg("auc").alias("auc"))
-

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kosar.operators.ordering import with_global_position
+from kosar.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 
 
 def interaction_set(train_triplets: DataFrame) -> DataFrame:
@@ -30,13 +31,20 @@ def relevance_filter(test_triplets: DataFrame, threshold: float = 0.0) -> DataFr
     return test_triplets.where(F.col("rating") >= F.lit(threshold)).select("basket_id", "product_id", "rating")
 
 
-def evaluation_split(triplets: DataFrame, threshold: float = 0.0) -> DataFrame:
-    """Test triplets flagged cold when their basket or product has no train pair."""
+def evaluation_split(triplets: DataFrame, threshold: float = 0.0, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Test triplets flagged cold when their basket or product has no train pair.
+
+    A popular product holds many test rows; products are salted in that
+    join by their test row count.
+    """
     train = triplets.where(F.col("split") == "train")
     test = triplets.where(F.col("split") == "test")
     warm_baskets = train.select("basket_id").distinct().withColumn("_warm_b", F.lit(True))
     warm_products = train.select("product_id").distinct().withColumn("_warm_p", F.lit(True))
-    joined = test.join(warm_baskets, "basket_id", "left").join(warm_products, "product_id", "left")
+    hot = hot_keys(test.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")), ["product_id"], "_n", rows_per_task)
+    joined = salted_join(
+        test.join(warm_baskets, "basket_id", "left"), warm_products, ["product_id"], hot, [F.col("basket_id")], how="left"
+    )
     return joined.select(
         "basket_id",
         "product_id",

@@ -6,6 +6,7 @@ from kosar.operators import encoding, holdout, ratings, scoring
 from kosar.plans.splitting import attach_codes
 from kosar.sources import tables
 from kosar import jobs
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -34,3 +35,15 @@ def test_salted_serving_match(spark, odd):
     salted = scoring.top_n_rows(scoring.answer(requests, model, rows_per_task=10))
     plain = scoring.top_n_rows(scoring.answer(requests, model))
     _same(salted, plain)
+
+
+def test_salted_evaluation_joins_match(spark, odd):
+    from kosar.operators import evaluation, interactions
+    from kosar.plans.splitting import build_split
+
+    data = build_split(tables.basket_lines(spark, odd))
+    test, train, products = data.test_triplets(), data.train_triplets(), data.products()
+    a = evaluation.popularity_auc(test, train, products, rows_per_task=3).first()["auc"]
+    b = evaluation.popularity_auc(test, train, products).first()["auc"]
+    assert a == pytest.approx(b, rel=1e-12), (a, b)
+    _same(interactions.evaluation_split(data.triplets, rows_per_task=2), interactions.evaluation_split(data.triplets))
