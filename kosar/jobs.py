@@ -37,44 +37,53 @@ def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line: created/updated times parsed strictly as UTC, with flags for text that does not parse."""
     return validation.parse_timestamps(tables.basket_lines(spark, folder))
 
 
 def line_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of each data-quality issue in the basket lines, every issue listed."""
     return validation.line_issues(tables.basket_lines(spark, folder))
 
 
 # ------------------------------------------------------------------- encoding
 
 def ordinal_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The product, basket and owner dictionaries: keys of valid lines numbered in byte order."""
     return encoding.ordinal_fit(tables.basket_lines(spark, folder))
 
 
 def ordinal_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid lines with their basket, owner and product codes."""
     lines = tables.basket_lines(spark, folder)
     encoded = encoding.ordinal_encode(lines, encoding.ordinal_fit(lines))
     return encoded.select("line_id", "basket", "user_key", "product", "basket_id", "user_id", "product_id")
 
 
 def ordinal_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes back to product names."""
     return encoding.ordinal_decode(encoding.ordinal_fit(tables.basket_lines(spark, folder)))
 
 
 # -------------------------------------------------------------- dedup & split
 
 def priority_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One valid line per basket and product, ticked-off and most recent first."""
     return dedup_ops.priority_dedup(tables.basket_lines(spark, folder))
 
 
 def dedup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many basket-product keys repeat, and how many disagree on being ticked off."""
     return dedup_ops.dedup_conflicts(tables.basket_lines(spark, folder))
 
 
 def leave_one_out(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out line of every basket, chosen by seeded hash."""
     return holdout.leave_one_out(tables.basket_lines(spark, folder))
 
 
 def remove_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """The training lines: deduplicated lines minus each basket's held-out line."""
     lines = tables.basket_lines(spark, folder)
     return holdout.remove_holdout(dedup_ops.priority_dedup(lines), holdout.leave_one_out(lines))
 
@@ -92,55 +101,67 @@ def split_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basket_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct baskets among valid lines (the test-set size)."""
     return holdout.basket_count(tables.basket_lines(spark, folder))
 
 
 def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts of the train and test splits."""
     return holdout.split_sizes(holdout.split_lines(tables.basket_lines(spark, folder)))
 
 
 def cold_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets and products found in test but on no training line."""
     return holdout.cold_keys(holdout.split_lines(tables.basket_lines(spark, folder)))
 
 
 # -------------------------------------------------------------------- ratings
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
+    """The training lines of the split."""
     return holdout.train_lines(holdout.split_lines(tables.basket_lines(spark, folder)))
 
 
 def user_product_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each owner's baskets holding each product, before the holdout."""
     return ratings.user_product_share(dedup_ops.priority_dedup(tables.basket_lines(spark, folder)))
 
 
 def user_product_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Training lines per owner and product."""
     return ratings.user_product_counts(_train(spark, folder))
 
 
 def user_basket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct training baskets per owner."""
     return ratings.user_basket_counts(_train(spark, folder))
 
 
 def user_basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (owner, basket) pairs of the training lines."""
     return ratings.user_basket_pairs(_train(spark, folder))
 
 
 def rate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every training line with its owner's counts and its purchase-share rating."""
     return ratings.rate_lines(_train(spark, folder)).select(
         "basket", "product", "user_key", "n_baskets", "n_product", "rating"
     )
 
 
 def rating_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """One training rating per owner and product."""
     return ratings.rating_lookup(_train(spark, folder))
 
 
 def test_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out lines rated from training data, with the fallbacks for unseen pairs and owners."""
     split = holdout.split_lines(tables.basket_lines(spark, folder))
     return ratings.test_ratings(holdout.test_lines(split), holdout.train_lines(split))
 
 
 def _split_data(spark: SparkSession, folder: str) -> splitting.SplitData:
+    """Split, ratings and coded triplets of the folder's basket lines."""
     return splitting.build_split(tables.basket_lines(spark, folder))
 
 
@@ -155,30 +176,37 @@ def build_triplets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, minimum and maximum rating per split."""
     return ratings.rating_summary(_split_data(spark, folder).triplets)
 
 
 def interaction_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of the unique training interactions the model learns from."""
     return interactions.interaction_set(_split_data(spark, folder).train_triplets())
 
 
 def relevance_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Test triplets whose rating reaches the relevance threshold (zero)."""
     return interactions.relevance_filter(_split_data(spark, folder).test_triplets(), 0.0)
 
 
 def evaluation_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Test triplets flagged cold when their basket or product has no training pair."""
     return interactions.evaluation_split(_split_data(spark, folder).triplets, 0.0)
 
 
 def product_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ranked by number of training baskets."""
     return interactions.product_popularity(_train(spark, folder))
 
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and test triplets in seeded random order, with positions."""
     return shuffling.shuffle_rows(_split_data(spark, folder).triplets)
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first two shuffled triplets of each split."""
     return shuffling.preview(_split_data(spark, folder).triplets)
 
 
@@ -192,14 +220,17 @@ def pinned_model(spark: SparkSession, folder: str):
 
 
 def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's basket key mapped to the pinned model's basket code, or its rejection reason."""
     return encoding.key_lookup(tables.recommend_requests(spark, folder), tables.model_basket_factors(spark, folder))
 
 
 def score_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """The pinned model's full catalogue ranking for every known requested basket."""
     return scoring.score_rank(tables.recommend_requests(spark, folder), pinned_model(spark, folder))
 
 
 def _answers(spark: SparkSession, folder: str, exclude_seen: bool = False):
+    """The request table answered against the pinned model."""
     seen = None
     if exclude_seen:
         seen = validation.valid_lines(tables.basket_lines(spark, folder)).select("basket", "product")
@@ -207,30 +238,37 @@ def _answers(spark: SparkSession, folder: str, exclude_seen: bool = False):
 
 
 def top_n(spark: SparkSession, folder: str) -> DataFrame:
+    """Each answerable request's kept ranks with product ids and scores."""
     return scoring.top_n_rows(_answers(spark, folder)).select("request_id", "rank", "product_id", "score")
 
 
 def recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Named top-N products for each answerable request."""
     return scoring.top_n_rows(_answers(spark, folder))
 
 
 def recommend_exclude_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Named top-N products leaving out those already on the basket."""
     return scoring.top_n_rows(_answers(spark, folder, exclude_seen=True))
 
 
 def response_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each answerable request's response: product-name and score maps keyed by product id."""
     return scoring.response_maps(_answers(spark, folder)).select("request_id", "product_name", "score")
 
 
 def request_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Log records: request, raw basket, effective top_n and response maps."""
     return scoring.request_records(_answers(spark, folder))
 
 
 def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per outcome: answered, empty, null basket, unknown basket."""
     return scoring.request_outcomes(_answers(spark, folder))
 
 
 def _serving_paths(spark: SparkSession, name: str):
+    """Fresh prediction-log and rejects folders for one run."""
     out = work_path(spark, name)
     return serving.ServingPaths(log=f"{out}/prediction_log", rejects=f"{out}/rejects")
 
@@ -261,67 +299,81 @@ def recommend_all_baskets(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- evaluation
 
 def _pinned_basket_table(spark: SparkSession, folder: str):
+    """The split and the pinned model's per-basket evaluation table."""
     data = _split_data(spark, folder)
     return data, evaluation_plan.basket_table(data, pinned_model(spark, folder))
 
 
 def holdout_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
+    """Score and catalogue rank of every basket's held-out product under the pinned model."""
     _, table = _pinned_basket_table(spark, folder)
     return evaluation.holdout_ranks(table)
 
 
 def rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating error of the pinned model per test basket, averaged over baskets."""
     data, table = _pinned_basket_table(spark, folder)
     lo, hi = evaluation.rating_range(data.train_triplets())
     return evaluation.rmse_per_basket(table, lo, hi)
 
 
 def rmse_pooled(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating error of the pinned model pooled over all test lines."""
     data, table = _pinned_basket_table(spark, folder)
     lo, hi = evaluation.rating_range(data.train_triplets())
     return evaluation.rmse_pooled(table, lo, hi)
 
 
 def precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision of the pinned model's top 1, 3, 5 and 10."""
     return evaluation.precision_at_k(_pinned_basket_table(spark, folder)[1])
 
 
 def recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall of the pinned model's top 10."""
     return evaluation.recall_at_k(_pinned_basket_table(spark, folder)[1])
 
 
 def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """NDCG of the pinned model's top 10."""
     return evaluation.ndcg_at_k(_pinned_basket_table(spark, folder)[1])
 
 
 def auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-basket AUC of the pinned model over every negative product."""
     return evaluation.auc(_pinned_basket_table(spark, folder)[1])
 
 
 def auc_sampled(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-basket AUC of the pinned model from sampled negatives."""
     return evaluation_plan.sampled_auc(_split_data(spark, folder), pinned_model(spark, folder))
 
 
 def evaluate_pinned_model(spark: SparkSession, folder: str) -> DataFrame:
+    """All eight metrics of the pinned model, one row per metric."""
     return evaluation_plan.evaluate(_split_data(spark, folder), pinned_model(spark, folder))
 
 
 def popularity_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC of ranking every basket by training popularity, the baseline to beat."""
     return evaluation_plan.popularity_auc(_split_data(spark, folder))
 
 
 # ------------------------------------------------------------------- sketches
 
 def approx_basket_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Single-pass sketch estimate of the number of distinct baskets."""
     return sketches.approx_basket_count(tables.basket_lines(spark, folder))
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Single-pass sketch estimates of the three dictionary sizes."""
     return sketches.approx_distinct_keys(tables.basket_lines(spark, folder))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 20 products on the most baskets, from a frequent-items sketch."""
     return sketches.approx_top_products(dedup_ops.priority_dedup(tables.basket_lines(spark, folder)))
 
 
@@ -363,6 +415,7 @@ EXPERIMENT = "basket-recommender"
 
 
 def _factor_rows(model) -> DataFrame:
+    """Basket and product factors of a fitted model as (side, id, factors, bias) rows."""
     baskets = model.baskets.select(
         F.lit("basket").alias("side"), F.col("basket_id").alias("id"), "factors", F.lit(None).cast("double").alias("bias")
     )
@@ -371,6 +424,7 @@ def _factor_rows(model) -> DataFrame:
 
 
 def _fit_and_write(spark: SparkSession, folder: str, name: str, **changes) -> DataFrame:
+    """Fit BPR on the split, write both factor tables and read them back."""
     data = _split_data(spark, folder)
     model = training.fit(data, BPRParams(**{**CHECK_PARAMS, **changes}))
     out = work_path(spark, name)
@@ -397,10 +451,12 @@ def bpr_epoch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def experiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit BPR once with the check parameters and report the eight metrics."""
     return training.experiment(_split_data(spark, folder), BPRParams(**CHECK_PARAMS))
 
 
 def _training_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Fresh model-store and trial-log folders for one run."""
     out = work_path(spark, name)
     return f"{out}/models", f"{out}/trials"
 
@@ -415,6 +471,7 @@ def run_trial(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
+    """One-trial random search: parameters, RMSE and the best flag."""
     models, trials = _training_paths(spark, "parameter_search")
     rows = training.parameter_search(spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1)
     return rows.select("trial", "k", "max_iter", "learning_rate", "lambda_reg", "seed", "rmse", "best")
