@@ -48,13 +48,22 @@ def ordinal_encode(lines: DataFrame, fitted: DataFrame, rows_per_task: int = ROW
 
     Equi-joins on the raw keys. One owner, one popular product or one
     replayed basket may hold a large share of the lines, so each join salts
-    the keys whose line count reaches ``rows_per_task``.
+    the keys whose line count reaches ``rows_per_task``. The line counts of
+    all three key columns come from one pass (the keys of each line are
+    exploded and counted together); only the hot keys, a table of at most
+    lines / ``rows_per_task`` rows, are kept.
     """
     encoded = valid_lines(lines)
+    keyed = encoded.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("d"), F.col(col).alias("k")) for name, (col, _) in DICTIONARIES.items()])
+        ).alias("x")
+    )
+    counts = keyed.groupBy(F.col("x.d").alias("d"), F.col("x.k").alias("k")).agg(F.count(F.lit(1)).alias("_n"))
+    hot_all = hot_keys(counts, ["d", "k"], "_n", rows_per_task).cache()
     for name, (column, code) in DICTIONARIES.items():
         d = dictionary(fitted, name).withColumnsRenamed({"key": column, "code": code})
-        counts = encoded.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-        hot = hot_keys(counts, [column], "_n", rows_per_task)
+        hot = hot_all.where(F.col("d") == name).select(F.col("k").alias(column), *[c for c in hot_all.columns if c not in ("d", "k")])
         encoded = salted_join(encoded, d, [column], hot, [F.col("line_id")])
     return encoded
 
