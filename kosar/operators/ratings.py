@@ -57,7 +57,8 @@ def rate_lines(lines: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFram
     share of all lines, a product on most of their baskets), so the join back
     to the lines salts pairs with at least ``rows_per_task`` lines.
     """
-    pairs = pair_ratings(lines)
+    # Cached: the hot-key check and the join read the same counts.
+    pairs = pair_ratings(lines).cache()
     hot = hot_keys(pairs, ["user_key", "product"], "n_product", rows_per_task)
     return salted_join(lines, pairs, ["user_key", "product"], hot, [F.col("basket")])
 
@@ -88,7 +89,7 @@ def test_ratings(test: DataFrame, train: DataFrame, rows_per_task: int = ROWS_PE
     basket, so owners with at least ``rows_per_task`` train baskets are
     salted in the join by owner.
     """
-    users = user_basket_counts(train)
+    users = user_basket_counts(train).cache()
     hot = hot_keys(users, ["user_key"], "n_baskets", rows_per_task)
     joined = salted_join(
         test.join(rating_lookup(train), ["user_key", "product"], "left"),
