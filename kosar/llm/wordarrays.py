@@ -69,7 +69,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 class Words:
     """The words of some documents: ``data[start:end]`` each, in order.
 
-    ``first[i]:first[i + 1]`` are the words of document i.
+    ``first[i]:first[i + 1]`` are the words of document i, and
+    ``offset[i]:offset[i + 1]`` its bytes.
     """
 
     data: np.ndarray
@@ -77,6 +78,7 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     value: np.ndarray
+    offset: np.ndarray
 
     def text(self, a: int, b: int) -> str:
         """The text from word ``a`` up to word ``b``, as it stands."""
@@ -108,7 +110,8 @@ def find_words(texts: pa.Array, kind: np.ndarray, fold: np.ndarray | None = None
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if texts.buffers()[2] is None or offsets[-1] == offsets[0]:
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint8), none, none, np.zeros(len(texts) + 1, np.int64), none.astype(np.uint64))
+        nowhere = np.zeros(len(texts) + 1, np.int64)
+        return Words(np.zeros(0, np.uint8), none, none, nowhere, none.astype(np.uint64), nowhere)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     data = data if fold is None else fold[data]
@@ -122,7 +125,7 @@ def find_words(texts: pa.Array, kind: np.ndarray, fold: np.ndarray | None = None
     up, down = _BYTES.upto(len(data) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[data] * up[: len(data)])])
     value = mix((total[end] - total[start]) * down[start])
-    return Words(data, start, end, np.searchsorted(start, offsets), value)
+    return Words(data, start, end, np.searchsorted(start, offsets), value, offsets)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
