@@ -187,33 +187,31 @@ def quality_model(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
     return fit(sorted(rows, key=lambda r: (r[1], r[0].index.tobytes(), r[0].value.tobytes())))
 
 
-def scored(documents: DataFrame, machine: FactorisationMachine) -> DataFrame:
-    """``(doc_id, score, row)`` for every row: how likely quality label 1 is, and the input's columns.
+def scored(documents: DataFrame, machine: FactorisationMachine, keep_text: bool = False) -> DataFrame:
+    """``(score, row)`` for every row: how likely quality label 1 is, and the input's columns apart from ``text``.
 
+    With ``keep_text``, ``text`` stands between them.
     Whole texts are read. Null and empty texts get the score of a document
     without words. Equal texts have equal scores.
     """
     ship_package(documents.sparkSession)
-    whole = documents.select(
-        F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
-        F.struct(*[f"`{c}`" for c in documents.columns]).alias("row"),
-    )
+    others = [f"`{c}`" for c in documents.columns if c != "text"]
+    whole = documents.select(F.col("text").cast("string"), F.struct(*others).alias("row"))
 
     def score(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows, "text"):
-            scores = machine.scores(features(batch.column("text")))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores), batch.column("row")], ["doc_id", "score", "row"]
-            )
+            scores = pa.array(machine.scores(features(batch.column("text"))))
+            columns = [scores, *([batch.column("text")] if keep_text else []), batch.column("row")]
+            yield pa.RecordBatch.from_arrays(columns, ["score", *(["text"] if keep_text else []), "row"])
 
-    return whole.mapInArrow(score, f"doc_id long, score double, row {whole.schema['row'].dataType.simpleString()}")
+    kind = whole.schema["row"].dataType.simpleString()
+    return whole.mapInArrow(score, f"score double, {'text string, ' * keep_text}row {kind}")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of the whole ``documents`` table; ``predicted`` is 1 from a score of 0.3 on."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     machine = quality_model(documents, spark.read.parquet(f"{folder}/labels.parquet"))
-    return scored(documents, machine).select(
+    return scored(documents, machine).select(F.col("row.doc_id").cast("long"), "score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
