@@ -4,7 +4,8 @@ Texts are folded first: letters lose case and accents, look-alikes from other
 scripts and digits that stand for letters become those letters, and anything
 else parts words. An Aho-Corasick automaton then finds all entries at once.
 An entry is the beginning of a word or a whole one; matches inside an
-exception phrase don't count. The sum of weights is set against the length.
+exception phrase don't count. The sum of weights is set against the square root
+of the length, since long toxic texts repeat themselves less.
 """
 
 from __future__ import annotations
@@ -37,6 +38,12 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clown nose", "sore loser"
 _LOOK_ALIKES = "аaвbсcԁdеeғfһhнhіiјjкkӏlмmпnоoрpԛqѕsтtцuѵvшwхxуyαaβbεeηnιiκkνvοoρpτtυuωwχxγy"
 _DIGITS = "0o1i3e4a5s7t8b9g"
 
+# An entry needs this much evidence: its times in toxic texts by its weight.
+_EVIDENCE = 40.0
+
+# One text counts an entry so many times at most, however often it repeats it.
+_TIMES_IN_TEXT = 3
+
 # Words added to a text's length, so that one match in a short text isn't decisive.
 _SHORT_TEXT = 30
 
@@ -69,8 +76,8 @@ class Lexicon:
 
     weights: dict[str, float]
     exceptions: set[str]
-    slope: float = 60.0
-    bias: float = -3.0
+    slope: float = 10.0
+    bias: float = -4.0
     _automaton: ahocorasick.Automaton | None = field(default=None, repr=False)
 
     def automaton(self) -> ahocorasick.Automaton:
@@ -83,14 +90,14 @@ class Lexicon:
         return self._automaton
 
     def density(self, text: str) -> float:
-        """Weight of the matches for each word of the text."""
+        """Weight of the matches, set against the length of the text."""
         text = folded(text)
         if not len(self.automaton()):
             return 0.0
         found = [(end - size + 1, end, weight, harmless) for end, (size, weight, harmless) in self.automaton().iter(text)]
         spared = [(a, b) for a, b, _, harmless in found if harmless]
         total = sum(w for a, b, w, harmless in found if not harmless and not any(s <= a and b <= e for s, e in spared))
-        return total / (text.count(" ") - 1 + _SHORT_TEXT)
+        return total / (text.count(" ") - 1 + _SHORT_TEXT) ** 0.5
 
     def score(self, text: str) -> float:
         """How likely a text is toxic, from 0 to 1."""
@@ -119,8 +126,10 @@ def choose_entries(counts: list[tuple[str, int, int]], toxic_words: int, clean_w
     ranked = sorted(counts, key=lambda c: (-c[1] * weight(*c[1:]), -len(c[0]), c[0]))
     for entry, toxic, clean in ranked:
         starts = [entry[:n] for n in range(2, len(entry) + 1)]
-        if len(weights) < LEXICON_ENTRIES and weight(toxic, clean) > 1.5 and entry not in inner and weights.keys().isdisjoint(starts):
-            weights[entry] = weight(toxic, clean)
+        if len(weights) == LEXICON_ENTRIES or toxic * (value := weight(toxic, clean)) < _EVIDENCE:
+            break
+        if value > 1.5 and entry not in inner and weights.keys().isdisjoint(starts):
+            weights[entry] = value
             inner.update(starts)
     exceptions = {
         entry
@@ -150,7 +159,7 @@ def toxicity_lexicon(documents: DataFrame, labels: DataFrame, most: int = TRAINI
     Without toxic or without clean examples only the known insults are used.
     """
     ship_package(documents.sparkSession)
-    sample = training_rows(documents, labels, "toxic", most)
+    sample = training_rows(documents, labels, "toxic", most).distinct()
 
     def count(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, list[int]] = {}
@@ -160,7 +169,7 @@ def toxicity_lexicon(documents: DataFrame, labels: DataFrame, most: int = TRAINI
                 found: Counter = Counter({"": len(words)})
                 for word, times in Counter(words).items():
                     for entry in beginnings(word[:40]):
-                        found[entry] += times
+                        found[entry] += min(times, _TIMES_IN_TEXT)
                 for entry, times in found.items():
                     total = totals.setdefault(entry, [0, 0, 0])
                     total[1 - label] += times
