@@ -133,7 +133,7 @@ def fit(rows: list[tuple[Features, int]], epochs: int = 12, rate: float = 0.1, d
         np.zeros(N_FEATURES, np.float32),
         random.normal(0, 0.01, (N_FEATURES, _RANK)).astype(np.float32),
     )
-    if labels.min(initial=1) == labels.max(initial=0):
+    if len(set(labels.tolist())) < 2:
         return machine
     seen = np.full((N_FEATURES, 1 + _RANK), 1e-6, np.float32)
     for _ in range(epochs):
@@ -212,6 +212,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of the whole ``documents`` table; ``predicted`` is 1 from a score of 0.3 on."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     machine = quality_model(documents, spark.read.parquet(f"{folder}/labels.parquet"))
-    return scored(documents, machine).select(F.col("row.doc_id").cast("long"), "score").select(
+    return scored(documents, machine).select(F.col("row.doc_id").cast("long").alias("doc_id"), "score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
