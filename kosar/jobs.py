@@ -169,10 +169,7 @@ def build_triplets(spark: SparkSession, folder: str) -> DataFrame:
     """The rating job: writes train and test triplets and returns both."""
     data = _split_data(spark, folder)
     out = work_path(spark, "build_triplets")
-    paths = splitting.write_triplets(data, out)
-    train = spark.read.parquet(paths["train"]).select(F.lit("train").alias("split"), "*")
-    test = spark.read.parquet(paths["test"]).select(F.lit("test").alias("split"), "*")
-    return train.unionByName(test)
+    return splitting.read_triplets(spark, splitting.write_triplets(data, out))
 
 
 def rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,6 +474,25 @@ def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("trial", "k", "max_iter", "learning_rate", "lambda_reg", "seed", "rmse", "best")
 
 
+def search_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-trial search chosen by AUC; every trial's value of each metric, the best ones flagged."""
+    models, trials = _training_paths(spark, "search_by_metric")
+    training.parameter_search(
+        spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=3, metric="AUC"
+    )
+    return training.metrics_by_trial(spark, store.read_trials(spark, trials, EXPERIMENT))
+
+
+def trained_vs_pinned(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight metrics of a freshly trained model beside the pinned model's, on one split."""
+    data = _split_data(spark, folder)
+    trained = training.experiment(data, BPRParams(**CHECK_PARAMS))
+    pinned = evaluation_plan.evaluate(data, pinned_model(spark, folder))
+    return trained.select(F.lit("trained").alias("model"), "metric", "value").union(
+        pinned.select(F.lit("pinned"), "metric", "value")
+    )
+
+
 def trial_log(spark: SparkSession, folder: str) -> DataFrame:
     """Log the search's trials under two run ids and read the log back."""
     models, trials = _training_paths(spark, "trial_log")
@@ -511,6 +527,11 @@ def basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return interactions.basket_sizes(dedup_ops.priority_dedup(tables.basket_lines(spark, folder)))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often than by chance two products share a basket."""
+    return interactions.bought_together(dedup_ops.priority_dedup(tables.basket_lines(spark, folder)))
+
+
 def popular_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Popularity top-N for requests naming a basket the pinned model lacks."""
     answers = scoring.answer(tables.recommend_requests(spark, folder), pinned_model(spark, folder))

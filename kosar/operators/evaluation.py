@@ -129,12 +129,15 @@ def holdout_ranks(basket_table: DataFrame) -> DataFrame:
     return basket_table.select("basket_id", "product_id", "score", "rank", "rating")
 
 
-def rating_range(train: DataFrame) -> tuple[float, float]:
-    row = train.agg(F.min("rating"), F.max("rating")).first()
-    return float(row[0]), float(row[1])
+def rating_range(train: DataFrame) -> tuple[float | None, float | None]:
+    """Smallest and largest training rating; both None without training lines."""
+    return tuple(train.agg(F.min("rating").cast("double"), F.max("rating").cast("double")).first())
 
 
-def _clipped_error(lo: float, hi: float) -> Column:
+def _clipped_error(lo: float | None, hi: float | None) -> Column:
+    """Prediction within the training range minus rating; null without a range."""
+    if lo is None:
+        return F.lit(None).cast("double")
     prediction = F.least(F.greatest(F.col("score"), F.lit(lo)), F.lit(hi))
     return prediction - F.col("rating")
 

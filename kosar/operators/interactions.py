@@ -94,3 +94,44 @@ def popular_fallback(rejected: DataFrame, popularity: DataFrame, n_default: int
         .join(ranked, F.col("rank") <= keep)
         .select("request_id", "rank", F.col("product").alias("product_name"), "baskets")
     )
+
+
+def bought_together(dedup: DataFrame) -> DataFrame:
+    """Pairs of products that share a basket, with their lift over chance.
+
+    ``dedup`` holds one line per basket and product. The pairs of a basket
+    are counted where they arise, so what is shuffled grows with the
+    different pairs, not with the baskets.
+    """
+    held = dedup.select("basket", "product")
+    baskets = held.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        held.withColumnRenamed("product", "product_a")
+        .join(held.withColumnRenamed("product", "product_b"), "basket")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    total = held.agg(F.countDistinct("basket").alias("total"))
+    return (
+        pairs.join(baskets.toDF("product_a", "baskets_a"), "product_a")
+        .join(baskets.toDF("product_b", "baskets_b"), "product_b")
+        .crossJoin(F.broadcast(total))
+        .withColumn("lift", F.col("baskets").cast("double") * F.col("total") / (F.col("baskets_a").cast("double") * F.col("baskets_b")))
+        .select("product_a", "product_b", "baskets_a", "baskets_b", "baskets", "lift")
+    )
+
+
+# DuckDB reference SQL: pairs of products over all valid lines, each basket and product once.
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT basket, product FROM basket_lines
+              WHERE basket IS NOT NULL AND user_key IS NOT NULL AND product IS NOT NULL),
+     n AS (SELECT product, count(*) AS baskets FROM held GROUP BY product)
+SELECT a.product AS product_a, b.product AS product_b, any_value(na.baskets) AS baskets_a,
+       any_value(nb.baskets) AS baskets_b, count(*) AS baskets,
+       count(*)::DOUBLE * (SELECT count(DISTINCT basket) FROM held)
+         / (any_value(na.baskets)::DOUBLE * any_value(nb.baskets)) AS lift
+FROM held a JOIN held b ON a.basket = b.basket AND a.product < b.product
+JOIN n na ON na.product = a.product JOIN n nb ON nb.product = b.product
+GROUP BY a.product, b.product
+"""

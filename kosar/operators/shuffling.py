@@ -40,13 +40,14 @@ def shuffle_rows(triplets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def preview(triplets: DataFrame, n: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """The first ``n`` shuffled triplets of each split.
 
-    A literal bound on ``row_number`` lets Catalyst keep only ``n`` rows per
-    split in each map task before the shuffle.
+    The bound stands on ``row_number`` itself, so that Catalyst keeps only
+    ``n`` rows of a split in each task before the shuffle.
     """
     w = Window.partitionBy("split").orderBy(shuffle_key(seed))
     return (
-        triplets.withColumn("position", F.row_number().over(w) - 1)
-        .where(F.col("position") < n)
+        triplets.withColumn("position", F.row_number().over(w))
+        .where(F.col("position") <= n)
+        .withColumn("position", F.col("position") - 1)
         .select(*TRIPLET_COLUMNS)
         .withColumn("position", F.col("position").cast("long"))
     )

@@ -22,7 +22,9 @@ TRACKED_ITEMS = 10_000
 
 
 def distinct_estimate(column: str, lg_buckets: int = LG_BUCKETS):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_buckets)).cast("long")
+    """Estimated number of distinct values; the sketch skips empty strings, so each gets a letter in front."""
+    marked = F.concat(F.lit("k"), F.col(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_buckets)).cast("long")
 
 
 def approx_basket_count(lines: DataFrame, lg_buckets: int = LG_BUCKETS) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosar.functions.hashing import DEFAULT_SEED
@@ -92,12 +92,18 @@ def write_split(data: SplitData, folder: str) -> dict[str, str]:
     return paths
 
 
-def write_triplets(data: SplitData, folder: str) -> dict[str, str]:
-    """Write coded train and test triplets in one job, one folder per split."""
+def write_triplets(data: SplitData, folder: str) -> str:
+    """Write coded train and test triplets in one job, partitioned by split; returns their folder."""
     data.triplets.select("basket_id", "product_id", "rating", "split").write.mode("overwrite").partitionBy(
         "split"
     ).parquet(f"{folder}/triplets")
-    return {name: f"{folder}/triplets/split={name}" for name in ("train", "test")}
+    return f"{folder}/triplets"
+
+
+def read_triplets(spark: SparkSession, path: str) -> DataFrame:
+    """Triplets as written; a split without lines has no folder and no rows."""
+    schema = "basket_id long, product_id long, rating double, split string"
+    return spark.read.schema(schema).parquet(path).select("split", "basket_id", "product_id", "rating")
 
 
 # DuckDB reference SQL: the coded triplets, extending the split and rating CTEs.

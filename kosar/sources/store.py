@@ -48,7 +48,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     """The table at ``path``, or an empty frame of ``schema`` if none exists yet."""
     try:
         return spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -68,21 +70,10 @@ def write_dictionaries(fitted: DataFrame, folder: str) -> None:
     )
 
 
-def dictionary_path(folder: str, name: str) -> str:
-    return f"{folder}/dictionary={name}"
-
-
 def read_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """The three dictionaries read back as (dictionary, key, code)."""
-    parts = [
-        spark.read.schema("key string, code long").parquet(dictionary_path(folder, name))
-        .select(F.lit(name).alias("dictionary"), "key", "code")
-        for name in DICTIONARY_NAMES
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    rows = spark.read.schema("key string, code long, dictionary string").parquet(folder)
+    return rows.where(F.col("dictionary").isin(*DICTIONARY_NAMES)).select("dictionary", "key", "code")
 
 
 # ----------------------------------------------------------------------- models

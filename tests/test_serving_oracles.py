@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kosar import jobs
-from kosar.operators import encoding, scoring
+from kosar.operators import encoding, interactions, scoring
 from tests.support import assert_same_rows, duck
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     (jobs.answer_requests, scoring.REQUEST_RECORD_SQL),
     (jobs.prediction_log, scoring.REQUEST_RECORD_SQL),
     (jobs.recommend_all_baskets, scoring.RECOMMEND_ALL_BASKETS_SQL),
+    (jobs.bought_together, interactions.BOUGHT_TOGETHER_SQL),
 ]
 
 
