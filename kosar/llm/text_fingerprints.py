@@ -43,10 +43,11 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     out = np.zeros((len(texts), BITS // 64), np.uint64)
     if len(terms):
         first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+        half = np.add.reduceat(weight, first)[:, None] / 2
         for part in range(BITS // 64):
             bits = np.unpackbits(mix(terms + np.uint64(part)).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            votes = np.add.reduceat((bits * np.float32(2) - np.float32(1)) * weight[:, None], first)
-            out[of[first], part] = np.packbits(votes > 0, axis=1, bitorder="little").view(np.uint64)[:, 0]
+            votes = np.add.reduceat(bits * weight[:, None], first)  # against half of all votes, instead of signs
+            out[of[first], part] = np.packbits(votes > half, axis=1, bitorder="little").view(np.uint64)[:, 0]
     return out
 
 
@@ -69,7 +70,12 @@ def edited(text: str, following: str) -> str:
 def edit_likeness(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:
     """Fingerprints of texts and of their edited selves, and how alike they are to each other and to what follows."""
     changed = [edited(a, b) for a, b in zip(texts, following)]
-    own, new, other = (fingerprints(pa.array(x, pa.string())) for x in (texts, changed, following))
+    new = fingerprints(pa.array(changed, pa.string()))
+    if following[:-1] == texts[1:]:  # a row of successors: each is fingerprinted once
+        every = fingerprints(pa.array([*texts, *following[-1:]], pa.string()))
+        own, other = every[: len(texts)], every[len(every) - len(texts) :]
+    else:
+        own, other = (fingerprints(pa.array(x, pa.string())) for x in (texts, following))
     return pa.RecordBatch.from_arrays(
         [
             pa.array(ids, pa.int64()),
