@@ -32,6 +32,9 @@ from kosar.llm.wordarrays import UNSPACED, Words, find_words, slices, sliding
 
 PASSAGE_WORDS = 50
 
+# The end of a range that covers all words, however many.
+TO_THE_END = 2**31 - 1
+
 
 def _suffixes(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(places of suffixes that are ``passage`` words long, the anchor each leads to, where branches begin).
@@ -108,10 +111,19 @@ def _branches(documents: DataFrame, passage: int) -> DataFrame:
 
 
 def repeated_ranges(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
-    """``(doc_id, starts, ends)``: word ranges that a document with a smaller doc_id also has."""
+    """``(doc_id, starts, ends)``: word ranges that a document with a smaller doc_id also has.
+
+    An end may lie beyond the last word.
+    """
     ship_package(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    anchors = stored(_anchors(texts, passage), "anchors")
+    every = stored(_anchors(texts, passage), "anchors")
+    # A text that an earlier document has as a whole repeats from end to end; only the first is searched.
+    marks = texts.select("doc_id", F.xxhash64("text").alias("mark"), F.hash("text").alias("check"), F.length("text").alias("size"))
+    firsts = marks.groupBy("mark", "check", "size").agg(F.min("doc_id").alias("a"))
+    twins = marks.join(firsts, ["mark", "check", "size"]).where("doc_id > a").select("doc_id")
+    whole = every.join(twins, "doc_id", "left_semi").select("doc_id").distinct()
+    anchors = every.join(twins, "doc_id", "left_anti")
     several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     shared = (
         anchors.join(several.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
@@ -131,6 +143,7 @@ def repeated_ranges(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataF
     )
     return (
         copies.union(later)
+        .union(whole.select("doc_id", F.lit(0), F.lit(TO_THE_END)))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         .select("doc_id", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
@@ -146,7 +159,8 @@ def without_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataF
     ``row`` holds the input's columns apart from ``text``.
 
     Null texts stay null and have no words. Rows that repeat a doc_id are not
-    repeats of each other, and rows without one lose nothing.
+    repeats of each other and are taken for copies of one document; rows without
+    a doc_id lose nothing.
     """
     others = [f"`{c}`" for c in documents.columns if c != "text"]
     whole = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(*others).alias("row"))
@@ -162,7 +176,7 @@ def without_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataF
                 a, b = int(words.first[i]), int(words.first[i + 1])
                 depth = np.zeros(b - a + 1, np.int64)
                 np.add.at(depth, starts[i].values.to_numpy(), 1)
-                np.add.at(depth, ends[i].values.to_numpy(), -1)
+                np.add.at(depth, np.minimum(ends[i].values.to_numpy(), b - a), -1)
                 gone = np.cumsum(depth)[:-1] > 0
                 removed[i] = gone.sum()
                 edges = np.flatnonzero(np.diff(np.r_[True, gone, True])) + a  # kept ranges begin and end here
