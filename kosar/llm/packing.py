@@ -1,8 +1,8 @@
 """Pack tokenized documents into training sequences of nearly equal length.
 
 Documents longer than a sequence fill whole sequences first. What remains, cut
-once if it is over half a sequence, is divided by multiway differencing (Karmarkar-Karp): every piece begins as a
-partition with one filled window; the two partitions with the largest
+into pieces of a quarter of a sequence at most, is divided by multiway
+differencing (Karmarkar-Karp): every piece begins as a partition with one filled window; the two partitions with the largest
 imbalances are merged again and again, the fullest windows of one with the
 emptiest of the other. If a window exceeds the capacity, the division is
 repeated with more windows.
@@ -13,8 +13,9 @@ from __future__ import annotations
 import heapq
 import os
 from base64 import b64decode
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kosar.config import ship_package
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"
 
 # Pieces divided at once, and tokens held by a task before it does so.
 _PIECES = 2_000
@@ -36,11 +38,29 @@ _TOKENS = 4_000_000
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+class Vocabulary(NamedTuple):
+    """A byte-level BPE vocabulary: its full definition, and its tokens with their ranks."""
+
+    definition: str
+    ranks: bytes
+
+
 @lru_cache(maxsize=1)
-def tokenizer(vocabulary: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from the lines of a ranks file; it knows no special tokens."""
-    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+def encoder(vocabulary: Vocabulary) -> Callable[[str], np.ndarray]:
+    """A function from texts to token ids; special tokens written out in a text get their own ids."""
+    exact = Tokenizer.from_str(vocabulary.definition)
+    special = {token.content: number for number, token in exact.get_added_tokens_decoder().items()}
+    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
+    quick = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return quick.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern gives up on a million blanks in a row
+            return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def balanced_windows(sizes: list[int], windows: int) -> list[list[int]]:
@@ -87,7 +107,9 @@ def windows_within(sizes: list[int], capacity: int) -> list[list[int]]:
         windows += 1 + windows // 200
 
 
-def packed(documents: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, end: int = END_OF_DOCUMENT) -> DataFrame:
+def packed(
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, end: int = END_OF_DOCUMENT
+) -> DataFrame:
     """One row per piece of a document: where it comes from and which sequence holds it.
 
     ``(doc_id, start, length, ids, doc_tokens, sequence_id, offset)``: tokens
@@ -110,7 +132,7 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOK
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
-        encode = tokenizer(vocabulary).encode_to_numpy
+        encode = encoder(vocabulary)
         rests: list[tuple] = []
         held = 0
 
@@ -126,7 +148,7 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOK
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), end).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end).astype("<u4")
                 whole = len(ids) // capacity * capacity
                 for start in range(0, whole, capacity * 64):
                     rows = []
@@ -135,7 +157,7 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOK
                         sequence += 1
                     yield table(rows)
                 if rest := len(ids) - whole:
-                    parts = 1 + (rest > capacity // 2)
+                    parts = -(-rest * 4 // capacity)
                     cuts = [whole + rest * i // parts for i in range(parts + 1)]
                     rests += [(doc_id, ids, *part) for part in zip(cuts, cuts[1:])]
                     held += len(ids)
@@ -158,10 +180,11 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOK
     )
 
 
-def read_vocabulary(folder: str | None = None) -> bytes:
-    """The ranks file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
-        return file.read()
+def read_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The vocabulary's two files in ``folder``, by default the one that TOKENIZER_DIR names."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    with open(f"{path}.json", encoding="utf-8") as definition, open(f"{path}.tiktoken", "rb") as ranks:
+        return Vocabulary(definition.read(), ranks.read())
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

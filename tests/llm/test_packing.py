@@ -34,6 +34,7 @@ def test_pieces_put_together_are_the_documents(documents_of, prose):
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
     texts = ODD_TEXTS + [prose(n, n) for n in (1, 50, 900, 5000)] + ["twice", "twice"]
+    texts += ["a <|endoftext|>\n<|endoftext|>b <|endoftext|", "\n" * 1_500_000 + "a"]
     rows = packing.packed(documents_of(texts), packing.read_vocabulary(folder)).collect()
     tokens = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for i, text in enumerate(texts):
