@@ -165,6 +165,11 @@ def _split_data(spark: SparkSession, folder: str) -> splitting.SplitData:
     return splitting.build_split(tables.basket_lines(spark, folder))
 
 
+def _stored_split(spark: SparkSession, folder: str) -> splitting.SplitData:
+    """The same, written once for jobs that read it many times."""
+    return splitting.build_stored_split(tables.basket_lines(spark, folder))
+
+
 def build_triplets(spark: SparkSession, folder: str) -> DataFrame:
     """The rating job: writes train and test triplets and returns both."""
     data = _split_data(spark, folder)
@@ -297,7 +302,7 @@ def recommend_all_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pinned_basket_table(spark: SparkSession, folder: str):
     """The split and the pinned model's per-basket evaluation table."""
-    data = _split_data(spark, folder)
+    data = _stored_split(spark, folder)
     return data, evaluation_plan.basket_table(data, pinned_model(spark, folder))
 
 
@@ -344,17 +349,17 @@ def auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def auc_sampled(spark: SparkSession, folder: str) -> DataFrame:
     """Mean per-basket AUC of the pinned model from sampled negatives."""
-    return evaluation_plan.sampled_auc(_split_data(spark, folder), pinned_model(spark, folder))
+    return evaluation_plan.sampled_auc(_stored_split(spark, folder), pinned_model(spark, folder))
 
 
 def evaluate_pinned_model(spark: SparkSession, folder: str) -> DataFrame:
     """All eight metrics of the pinned model, one row per metric."""
-    return evaluation_plan.evaluate(_split_data(spark, folder), pinned_model(spark, folder))
+    return evaluation_plan.evaluate(_stored_split(spark, folder), pinned_model(spark, folder))
 
 
 def popularity_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of ranking every basket by training popularity, the baseline to beat."""
-    return evaluation_plan.popularity_auc(_split_data(spark, folder))
+    return evaluation_plan.popularity_auc(_stored_split(spark, folder))
 
 
 # ------------------------------------------------------------------- sketches
@@ -422,7 +427,7 @@ def _factor_rows(model) -> DataFrame:
 
 def _fit_and_write(spark: SparkSession, folder: str, name: str, **changes) -> DataFrame:
     """Fit BPR on the split, write both factor tables and read them back."""
-    data = _split_data(spark, folder)
+    data = _stored_split(spark, folder)
     model = training.fit(data, BPRParams(**{**CHECK_PARAMS, **changes}))
     out = work_path(spark, name)
     model.baskets.write.mode("overwrite").parquet(f"{out}/basket_factors")
@@ -449,7 +454,7 @@ def bpr_epoch(spark: SparkSession, folder: str) -> DataFrame:
 
 def experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Fit BPR once with the check parameters and report the eight metrics."""
-    return training.experiment(_split_data(spark, folder), BPRParams(**CHECK_PARAMS))
+    return training.experiment(_stored_split(spark, folder), BPRParams(**CHECK_PARAMS))
 
 
 def _training_paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -461,7 +466,7 @@ def _training_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def run_trial(spark: SparkSession, folder: str) -> DataFrame:
     """Trial 0 of the search: logged, with its model saved under the run."""
     models, trials = _training_paths(spark, "run_trial")
-    result = training.run_trial(spark, _split_data(spark, folder), EXPERIMENT, "trial-0", 0, models, trials)
+    result = training.run_trial(spark, _stored_split(spark, folder), EXPERIMENT, "trial-0", 0, models, trials)
     return spark.createDataFrame([result.row], store.TRIAL_LOG_SCHEMA).select(
         "experiment", "run_id", "trial", "k", "max_iter", "learning_rate", "lambda_reg", "seed", "rmse", "metrics"
     )
@@ -470,7 +475,7 @@ def run_trial(spark: SparkSession, folder: str) -> DataFrame:
 def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """One-trial random search: parameters, RMSE and the best flag."""
     models, trials = _training_paths(spark, "parameter_search")
-    rows = training.parameter_search(spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1)
+    rows = training.parameter_search(spark, _stored_split(spark, folder), EXPERIMENT, models, trials, n_trials=1)
     return rows.select("trial", "k", "max_iter", "learning_rate", "lambda_reg", "seed", "rmse", "best")
 
 
@@ -478,14 +483,14 @@ def search_by_metric(spark: SparkSession, folder: str) -> DataFrame:
     """Three-trial search chosen by AUC; every trial's value of each metric, the best ones flagged."""
     models, trials = _training_paths(spark, "search_by_metric")
     training.parameter_search(
-        spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=3, metric="AUC"
+        spark, _stored_split(spark, folder), EXPERIMENT, models, trials, n_trials=3, metric="AUC"
     )
     return training.metrics_by_trial(spark, store.read_trials(spark, trials, EXPERIMENT))
 
 
 def trained_vs_pinned(spark: SparkSession, folder: str) -> DataFrame:
     """The eight metrics of a freshly trained model beside the pinned model's, on one split."""
-    data = _split_data(spark, folder)
+    data = _stored_split(spark, folder)
     trained = training.experiment(data, BPRParams(**CHECK_PARAMS))
     pinned = evaluation_plan.evaluate(data, pinned_model(spark, folder))
     return trained.select(F.lit("trained").alias("model"), "metric", "value").union(
@@ -497,7 +502,7 @@ def trial_log(spark: SparkSession, folder: str) -> DataFrame:
     """Log the search's trials under two run ids and read the log back."""
     models, trials = _training_paths(spark, "trial_log")
     training.parameter_search(
-        spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1, run_prefix="first"
+        spark, _stored_split(spark, folder), EXPERIMENT, models, trials, n_trials=1, run_prefix="first"
     )
     logged = store.read_trials(spark, trials, EXPERIMENT).cache()
     logged.count()
@@ -511,7 +516,7 @@ def trial_log(spark: SparkSession, folder: str) -> DataFrame:
 def retrain_and_answer(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain on the lines, pin the best run, answer the requests with it."""
     models, trials = _training_paths(spark, "retrain_and_answer")
-    search = training.parameter_search(spark, _split_data(spark, folder), EXPERIMENT, models, trials, n_trials=1)
+    search = training.parameter_search(spark, _stored_split(spark, folder), EXPERIMENT, models, trials, n_trials=1)
     best = search.where(F.col("best")).select("run_id").first()
     if best is None:
         raise RuntimeError("no trial finished with finite factors; nothing to pin")

@@ -265,8 +265,8 @@ def popularity_auc(
     ordered = with_global_position(pop, [F.col("pop").asc(), F.col("product_id").asc()], "_pos")
     below = ordered.groupBy("pop").agg(F.min("_pos").alias("below"))
     hot = hot_keys(pop, ["product_id"], "pop", rows_per_task)
-    pos = salted_join(test.select("basket_id", "product_id"), pop, ["product_id"], hot, [F.col("basket_id")]).join(
-        below, "pop"
+    pos = salted_join(
+        test.select("basket_id", "product_id"), pop.join(below, "pop"), ["product_id"], hot, [F.col("basket_id")]
     )
     train_pop = salted_join(
         train.select("basket_id", "product_id"), pop, ["product_id"], hot, [F.col("basket_id")]

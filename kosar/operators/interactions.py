@@ -74,25 +74,29 @@ def basket_sizes(dedup: DataFrame) -> DataFrame:
     )
 
 
-def popular_fallback(rejected: DataFrame, popularity: DataFrame, n_default: int = 5) -> DataFrame:
+def popular_fallback(
+    rejected: DataFrame, popularity: DataFrame, n_default: int = 5, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Popularity top-N for requests whose basket the model does not know.
 
     ``rejected`` holds distinct requests (request_id, top_n) and
     ``popularity`` (product, baskets, rank) from :func:`product_popularity`.
     ``top_n`` follows the serving rules: null means ``n_default``, a
     negative value drops that many from the end of the popularity list.
-    The list is small (one row per product), so it is broadcast after a
-    size check; each request keeps a prefix of it.
+    Each request is expanded to the ranks it keeps, which then find their
+    products; every request wants the first ranks, so hot ranks are salted.
     """
-    from kosar.operators.broadcasting import bounded_broadcast_counted
     from kosar.operators.scoring import keep_count
 
-    ranked, n_products = bounded_broadcast_counted(popularity)
-    keep = keep_count(F.col("top_n"), F.lit(n_products), n_default)
-    return (
-        rejected.select("request_id", "top_n")
-        .join(ranked, F.col("rank") <= keep)
-        .select("request_id", "rank", F.col("product").alias("product_name"), "baskets")
+    keep = keep_count(F.col("top_n"), F.lit(popularity.count()), n_default).cast("int")
+    wanted = (
+        rejected.select("request_id", keep.alias("_keep"))
+        .where("_keep > 0")
+        .select("request_id", F.explode(F.sequence(F.lit(1), F.col("_keep"))).alias("rank"))
+    )
+    hot = hot_keys(wanted.groupBy("rank").agg(F.count(F.lit(1)).alias("requests")), ["rank"], "requests", rows_per_task)
+    return salted_join(wanted, popularity, ["rank"], hot, [F.col("request_id")]).select(
+        "request_id", "rank", F.col("product").alias("product_name"), "baskets"
     )
 
 

@@ -8,11 +8,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kosar.config import work_path
 from kosar.functions.hashing import DEFAULT_SEED
 from kosar.operators import encoding, holdout, ratings
 from kosar.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
@@ -84,6 +85,23 @@ def build_split(lines: DataFrame, seed: int = DEFAULT_SEED, fitted: DataFrame |
     return SplitData(fitted, split, train_rated, test_rated, triplets)
 
 
+def build_stored_split(lines: DataFrame, seed: int = DEFAULT_SEED) -> SplitData:
+    """The split with its dictionaries and triplets written once below the shared work folder.
+
+    For jobs that read them many times, such as fitting and measuring a model.
+    """
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = work_path(df.sparkSession, name)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    data = build_split(lines, seed, stored(encoding.ordinal_fit(lines), "dictionaries"))
+    data = replace(data, triplets=stored(data.triplets, "coded-triplets"))
+    data.split.unpersist()
+    return data
+
+
 def write_split(data: SplitData, folder: str) -> dict[str, str]:
     """Write train and test lines (the split job's outputs) under ``folder``."""
     paths = {"train": f"{folder}/train_lines", "test": f"{folder}/test_lines"}

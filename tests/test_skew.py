@@ -47,3 +47,14 @@ def test_salted_evaluation_joins_match(spark, odd):
     b = evaluation.popularity_auc(test, train, products).first()["auc"]
     assert a == pytest.approx(b, rel=1e-12), (a, b)
     _same(interactions.evaluation_split(data.triplets, rows_per_task=2), interactions.evaluation_split(data.triplets))
+
+
+def test_salted_fallback_matches(spark):
+    from kosar.operators import interactions
+
+    popularity = spark.createDataFrame([("p", 9, 1), ("q", 4, 2), ("r", 4, 3)], "product string, baskets long, rank int")
+    rejected = spark.createDataFrame([("a", None), ("b", 1), ("c", 0), ("d", -1), ("e", 9)], "request_id string, top_n int")
+    salted = interactions.popular_fallback(rejected, popularity, rows_per_task=2)
+    _same(salted, interactions.popular_fallback(rejected, popularity))
+    kept = {(r.request_id, r.product_name) for r in salted.collect()}
+    assert kept == {(request, p) for request, names in {"a": "pqr", "b": "p", "d": "pq", "e": "pqr"}.items() for p in names}
