@@ -4,11 +4,15 @@ Overlapping windows of a document are compared with templates by MinHash: for
 each of several hash functions a window and a template share the smallest
 value about as often as they share runs of words. One shared value retrieves
 the template; the exact share of its runs found around the window decides.
+Licences of one family differ by a word or a number in a long notice, so these
+must be the same, whatever the share.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,63 @@ MIN_SHARE = 0.8
 _BANDS = 16
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, _BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
+# Words that tell licences apart whose notices are alike otherwise. Numbers do so too.
+TELLING_WORDS = (
+    "lesser library affero apache mozilla eclipse noncommercial nc sharealike sa noderivatives noderivs nd"
+).split()
+
+
+def _public_licences() -> Iterator[tuple[str, str]]:
+    """Notices that give a licence's full name and version."""
+    for name, title, version in [
+        ("Apache-2.0", "Apache License", "2.0"),
+        ("GPL-1.0", "GNU General Public License", "1"),
+        ("GPL-2.0", "GNU General Public License", "2"),
+        ("GPL-3.0", "GNU General Public License", "3"),
+        ("LGPL-2.0", "GNU Library General Public License", "2"),
+        ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+        ("AGPL-3.0", "GNU Affero General Public License", "3"),
+        ("MPL-1.1", "Mozilla Public License", "1.1"),
+        ("MPL-2.0", "Mozilla Public License", "2.0"),
+        ("EPL-1.0", "Eclipse Public License", "1.0"),
+        ("EPL-2.0", "Eclipse Public License", "2.0"),
+        ("BSL-1.0", "Boost Software License", "1.0"),
+    ]:
+        for number in (f"version {version}", f"v. {version}", f"v{version}", version):
+            yield name, f"under the {title}, {number}"
+            yield name, f"under the terms of the {title}, {number}"
+        if title.startswith("GNU"):
+            terms = f"under the terms of the {title} as published by the Free Software Foundation"
+            yield name, f"{terms}, version {version}"
+            yield (
+                name,
+                f"you can redistribute it and/or modify it {terms}, either version {version} of the License, "
+                "or (at your option) any later version.",
+            )
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """Notices of the Creative Commons licences in all versions, by short name, full name and address."""
+    for short, *titles in [
+        ("BY", "Attribution"),
+        ("BY-SA", "Attribution-ShareAlike", "Attribution-Share Alike"),
+        ("BY-NC", "Attribution-NonCommercial", "Attribution-Non-Commercial"),
+        ("BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-Share Alike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+    ]:
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            name = f"CC-{short}-{version}"
+            yield name, f"under CC {short} {version}"
+            yield name, f"under a CC {short} {version}"
+            yield name, f"under the CC {short} {version}"
+            yield name, f"creativecommons.org/licenses/{short.lower()}/{version}"
+            for title in titles:
+                yield name, f"under a Creative Commons {title} {version}"
+                yield name, f"under the Creative Commons {title} {version}"
+
+
 # Licence names and the notices that announce them.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -36,42 +97,88 @@ NOTICES = [
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
-        "Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Licensed under the ISC License."),
+    (
+        "MPL-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+        "this file except in compliance with the License.",
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("CC0-1.0", "under the Creative Commons CC0 1.0"),
+    *_public_licences(),
+    *_creative_commons(),
 ]
 
 
-def _runs(texts: list[str]) -> list[np.ndarray]:
-    """The different runs of RUN_WORDS words of each text, as hashes."""
-    words = find_words(pa.array(texts, pa.string()), ALPHANUMERIC, LOWER)
-    runs, fits = words.runs(RUN_WORDS), words.left() >= RUN_WORDS
-    return [np.unique(runs[a:b][fits[a:b]]) for a, b in zip(words.first, words.first[1:])]
+@dataclass
+class _Template:
+    """The words of a notice that are looked for."""
+
+    runs: np.ndarray  # the different runs of RUN_WORDS words, as sorted hashes
+    place: np.ndarray  # the word at which each of them begins first
+    words: int
+    telling: np.ndarray  # those of TELLING_WORDS that it has, in order
+    numbers: np.ndarray
+
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    return find_words(pa.array([" ".join(words)], pa.string()), ALPHANUMERIC, LOWER).value
+
 
+_TELLING = _word_hashes(TELLING_WORDS)
 
-def _window_sizes(templates: list[np.ndarray]) -> dict[int, list[int]]:
+
+def _template(text: str) -> _Template:
+    words = find_words(pa.array([text], pa.string()), ALPHANUMERIC, LOWER)
+    runs, place = np.unique(words.runs(RUN_WORDS)[words.left() >= RUN_WORDS], return_index=True)
+    numbers = _word_hashes(re.findall(r"[A-Za-z]*[0-9][A-Za-z0-9]*", text))
+    return _Template(runs, place, len(words.value), words.value[np.isin(words.value, _TELLING)], numbers)
+
+
+def _share(template: _Template, runs: np.ndarray, words: np.ndarray) -> float:
+    """The largest share of the template's runs that one stretch of ``words`` has; 0 where telling words differ.
+
+    ``runs`` are the runs from each word on. A stretch begins and ends where
+    the template would, judged by the first and the last run found.
+    """
+    at = np.flatnonzero(np.isin(runs, template.runs))
+    place = template.place[np.searchsorted(template.runs, runs[at])]
+    again = np.flatnonzero(np.diff(place) <= 0) + 1  # the template begins anew
+    best = 0.0
+    for i, j in zip(np.r_[0, again], np.r_[again, len(at)] - 1) if len(at) else ():
+        start, end = max(0, at[i] - place[i]), at[j] - place[j] + template.words
+        stretch = words[start:end]
+        same = np.array_equal(stretch[np.isin(stretch, _TELLING)], template.telling)
+        if same and np.isin(template.numbers, stretch).all():
+            best = max(best, float(np.isin(template.runs, runs[start : end - RUN_WORDS + 1]).mean()))
+    return best
+
+
+def _window_sizes(templates: list[_Template]) -> dict[int, list[int]]:
     """Templates by the size of the windows they are looked up in: their own number of runs, cut to two binary digits."""
     sizes: dict[int, list[int]] = {}
-    for i, runs in enumerate(templates):
-        unit = 1 << max(0, len(runs).bit_length() - 2)
-        sizes.setdefault(-(-len(runs) // unit) * unit, []).append(i)
+    for i, template in enumerate(templates):
+        n = len(template.runs)
+        unit = 1 << max(0, n.bit_length() - 2)
+        sizes.setdefault(-(-n // unit) * unit, []).append(i)
     return sizes
 
 
@@ -80,18 +187,23 @@ def licence_matches(documents: DataFrame, notices: list[tuple[str, str]], min_sh
 
     ``licences`` are the names of ``notices`` of whose runs of five words at
     least ``min_share`` stand together in the document, sorted, each once;
-    ``shares`` has the largest share for each. Words are letters and digits,
-    without regard to case. Notices need five words or more; they are few
+    ``shares`` has the largest share for each. The numbers and TELLING_WORDS of
+    a notice must all be there, and no other TELLING_WORDS. Words are letters
+    and digits, without regard to case. Notices need five words or more; they are few
     enough to be sent to every task.
 
     Null and empty texts have none. Repeated rows are treated alike, and
     other columns are ignored.
     """
     ship_package(documents.sparkSession)
-    templates = _runs([text for _, text in notices])
-    if short := [text for (_, text), runs in zip(notices, templates) if not len(runs)]:
+    templates = [_template(text) for _, text in notices]
+    if short := [text for (_, text), template in zip(notices, templates) if not len(template.runs)]:
         raise ValueError(f"notices need at least {RUN_WORDS} words: {short}")
     sizes = _window_sizes(templates)
+    smallest_of = {
+        f: {size: np.array([(templates[i].runs * f).min() for i in members]) for size, members in sizes.items()}
+        for f in _FACTORS
+    }
 
     def scan(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows, "text"):
@@ -107,7 +219,7 @@ def licence_matches(documents: DataFrame, notices: list[tuple[str, str]], min_sh
                 for size, members in sizes.items():
                     step = max(1, size // 4)
                     smallest = sliding(values, size, np.minimum)[::step]
-                    keys = np.array([(templates[i] * factor).min() for i in members])
+                    keys = smallest_of[factor][size]
                     for window in np.flatnonzero(np.isin(smallest, keys)).tolist():
                         for i in np.flatnonzero(keys == smallest[window]).tolist():
                             retrieved.add((window * step, size, members[i]))
@@ -115,7 +227,9 @@ def licence_matches(documents: DataFrame, notices: list[tuple[str, str]], min_sh
                 # A window at the end of one document may show the next one's notice: look at each it touches.
                 for doc in range(of[start], of[min(start + size, len(of)) - 1] + 1):
                     a, b = max(first[doc], start - size), min(first[doc + 1], start + 2 * size)
-                    share = np.isin(templates[i], runs[a:b]).mean()
+                    if a >= b:
+                        continue
+                    share = _share(templates[i], runs[a:b], words.value[places[a] : places[b - 1] + RUN_WORDS])
                     if share >= min_share:
                         name = notices[i][0]
                         found[doc][name] = max(share, found[doc].get(name, 0.0))

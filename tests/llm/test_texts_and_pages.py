@@ -123,3 +123,45 @@ def test_licence_notices(documents_of, prose):
     got = {r.doc_id: r.licences for r in licenses.licence_matches(documents_of(texts), licenses.NOTICES).collect()}
     n = len(ODD_TEXTS)
     assert got == {**{i: [] for i in range(n)}, n: ["MIT"], n + 1: sorted({"CC-BY-NC-4.0", name}), n + 2: [], n + 3: [name]}
+
+
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+
+
+def test_licences_of_one_family_are_told_apart(documents_of, prose):
+    cases = [
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 7.", []),
+        (GNU_HEADER.format("General Public License", "2"), ["GPL-2.0"]),
+        (GNU_HEADER.format("General Public License", "3"), ["GPL-3.0"]),
+        (GNU_HEADER.format("General Public License", "7"), []),
+        (GNU_HEADER.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+        (GNU_HEADER.format("Lesser General Public License", "3"), ["LGPL-3.0"]),
+        (GNU_HEADER.format("Affero General Public License", "3"), ["AGPL-3.0"]),
+        (
+            GNU_HEADER.format("General Public License", "2") + " " + GNU_HEADER.format("Lesser General Public License", "3"),
+            ["GPL-2.0", "LGPL-3.0"],
+        ),
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+            "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+            ["MPL-2.0"],
+        ),
+        (
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            ["ISC"],
+        ),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ["CC-BY-NC-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", ["CC-BY-3.0"]),
+        ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+        ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ]
+    texts = [text for text, _ in cases] + [f"{prose(60, i)} {text} {prose(60, i + 50)}" for i, (text, _) in enumerate(cases)]
+    got = {r.doc_id: r.licences for r in licenses.licence_matches(documents_of(texts), licenses.NOTICES).collect()}
+    assert [got[i] for i in range(len(texts))] == [names for _, names in cases] * 2
