@@ -53,7 +53,7 @@ def _suffixes(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _anchors(documents: DataFrame, passage: int) -> DataFrame:
-    """``(doc_id, anchor)``: the anchors of every document, each once."""
+    """``(doc_id, mark, anchor)``: the anchors of every document, each once."""
 
     def batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows, "text"):
@@ -63,15 +63,17 @@ def _anchors(documents: DataFrame, passage: int) -> DataFrame:
             order = np.lexsort((values, of))
             of, values = of[order], values[order]
             new = np.r_[True, (of[1:] != of[:-1]) | (values[1:] != values[:-1])][: len(of)]
+            rows_of = pa.array(of[new])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(of[new])), pa.array(values[new])], ["doc_id", "anchor"]
+                [batch.column("doc_id").take(rows_of), batch.column("mark").take(rows_of), pa.array(values[new])],
+                ["doc_id", "mark", "anchor"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(batches, "doc_id long, anchor long")
+    return documents.select("doc_id", "mark", "text").mapInArrow(batches, "doc_id long, mark long, anchor long")
 
 
 def _branches(documents: DataFrame, passage: int) -> DataFrame:
-    """``(doc_id, at, first, last, suffixes)`` for ``documents`` with their ``shared`` anchors.
+    """``(doc_id, mark, at, first, last, suffixes)`` for ``documents`` with their ``shared`` anchors.
 
     A branch is the suffixes from word ``at`` on that lead to one shared
     anchor, as hashes. Its first and last suffix overlap, so these two hashes
@@ -99,54 +101,67 @@ def _branches(documents: DataFrame, passage: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(of[chosen])),
+                    batch.column("mark").take(pa.array(of[chosen])),
                     pa.array(place.astype(np.int32)),
                     pa.array(suffix[first]),
                     pa.array(suffix[first + sizes - 1]),
                     pa.ListArray.from_arrays(pa.array(np.r_[first, len(every)].astype(np.int32)), pa.array(suffix)),
                 ],
-                ["doc_id", "at", "first", "last", "suffixes"],
+                ["doc_id", "mark", "at", "first", "last", "suffixes"],
             )
 
-    return documents.mapInArrow(batches, "doc_id long, at int, first long, last long, suffixes array<long>")
+    return documents.mapInArrow(batches, "doc_id long, mark long, at int, first long, last long, suffixes array<long>")
 
 
 def repeated_ranges(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
-    """``(doc_id, starts, ends)``: word ranges that a document with a smaller doc_id also has.
+    """``(doc_id, mark, starts, ends)``: word ranges that a document with a smaller doc_id also has.
 
-    An end may lie beyond the last word.
+    ``mark`` is the hash of the text that the ranges belong to, as rows with
+    one doc_id may differ in text. An end may lie beyond the last word.
     """
     ship_package(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    texts = (
+        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        .where("doc_id is not null")
+        .withColumn("mark", F.xxhash64("text"))
+    )
     every = stored(_anchors(texts, passage), "anchors")
     # A text that an earlier document has as a whole repeats from end to end; only the first is searched.
-    marks = texts.select("doc_id", F.xxhash64("text").alias("mark"), F.hash("text").alias("check"), F.length("text").alias("size"))
+    marks = texts.select("doc_id", "mark", F.hash("text").alias("check"), F.length("text").alias("size"))
     firsts = marks.groupBy("mark", "check", "size").agg(F.min("doc_id").alias("a"))
-    twins = marks.join(firsts, ["mark", "check", "size"]).where("doc_id > a").select("doc_id")
-    whole = every.join(twins, "doc_id", "left_semi").select("doc_id").distinct()
-    anchors = every.join(twins, "doc_id", "left_anti")
+    twins = marks.join(firsts, ["mark", "check", "size"]).where("doc_id > a").select("doc_id", "mark")
+    whole = every.join(twins, ["doc_id", "mark"], "left_semi").select("doc_id", "mark").distinct()
+    anchors = every.join(twins, ["doc_id", "mark"], "left_anti")
     several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     shared = (
-        anchors.join(several.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+        anchors.join(several.select("anchor"), "anchor")
+        .groupBy("doc_id", "mark")
+        .agg(F.collect_set("anchor").alias("shared"))
     )
-    branches = stored(_branches(texts.join(shared, "doc_id"), passage), "branches")
+    branches = stored(_branches(texts.join(shared, ["doc_id", "mark"]), passage), "branches")
     leads = branches.groupBy("first", "last").agg(F.min("doc_id").alias("lead"))
     led = branches.join(leads, ["first", "last"])
     copies = led.where("doc_id > lead").select(
-        "doc_id", F.col("at").alias("start"), (F.col("at") + F.size("suffixes") - 1 + passage).alias("end")
+        "doc_id", "mark", F.col("at").alias("start"), (F.col("at") + F.size("suffixes") - 1 + passage).alias("end")
     )
-    opened = led.where("doc_id = lead").select("doc_id", "at", F.posexplode("suffixes").alias("step", "suffix"))
+    opened = led.where("doc_id = lead").select("doc_id", "mark", "at", F.posexplode("suffixes").alias("step", "suffix"))
     nodes = opened.groupBy("suffix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     later = (
         opened.join(nodes, "suffix")
         .where("doc_id > a")
-        .select("doc_id", (F.col("at") + F.col("step")).alias("start"), (F.col("at") + F.col("step") + passage).alias("end"))
+        .select(
+            "doc_id",
+            "mark",
+            (F.col("at") + F.col("step")).alias("start"),
+            (F.col("at") + F.col("step") + passage).alias("end"),
+        )
     )
     return (
         copies.union(later)
-        .union(whole.select("doc_id", F.lit(0), F.lit(TO_THE_END)))
-        .groupBy("doc_id")
+        .union(whole.select("doc_id", "mark", F.lit(0), F.lit(TO_THE_END)))
+        .groupBy("doc_id", "mark")
         .agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-        .select("doc_id", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
+        .select("doc_id", "mark", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
     )
 
 
@@ -159,8 +174,8 @@ def without_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataF
     ``row`` holds the input's columns apart from ``text``.
 
     Null texts stay null and have no words. Rows that repeat a doc_id are not
-    repeats of each other and are taken for copies of one document; rows without
-    a doc_id lose nothing.
+    repeats of each other, and each loses only what its own text repeats; rows
+    without a doc_id lose nothing.
     """
     others = [f"`{c}`" for c in documents.columns if c != "text"]
     whole = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(*others).alias("row"))
@@ -196,8 +211,11 @@ def without_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataF
                 ["doc_id", "text", "n_words", "n_removed", "row"],
             )
 
-    return whole.join(repeated_ranges(documents, passage), "doc_id", "left").mapInArrow(
-        cut, f"doc_id long, text string, n_words long, n_removed long, row {kind}"
+    ranges = repeated_ranges(documents, passage)
+    return (
+        whole.withColumn("mark", F.xxhash64("text"))
+        .join(ranges, ["doc_id", "mark"], "left")
+        .mapInArrow(cut, f"doc_id long, text string, n_words long, n_removed long, row {kind}")
     )
 
 

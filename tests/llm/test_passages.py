@@ -48,6 +48,14 @@ def test_repeats_in_empty_tables_and_equal_ids(documents_of, prose):
     assert [r.n_removed for r in rows] == [0, 0, 0]
 
 
+def test_texts_with_equal_ids_are_cut_apart(documents_of, prose):
+    first, own, short = prose(80, 1), prose(200, 2), prose(60, 3)
+    texts = [first, first, own, f"{own} {first}", short]
+    rows = rp.without_repeats(documents_of(texts, [1, 5, 5, 5, 5])).collect()
+    assert sorted((r.n_words, r.n_removed) for r in rows) == [(60, 0), (80, 0), (80, 80), (200, 0), (280, 80)]
+    assert {r.text for r in rows} == {first, "", own, short}
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark, prose):
     items = [(i, prose(20 + i, 500 + i)) for i in range(6)] + [(6, "seldom seen words"), (7, None), (8, ""), (None, prose(15, 900))]
