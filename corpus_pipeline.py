@@ -15,6 +15,12 @@ def _columns(documents: DataFrame, **new: Column) -> list[Column]:
     return [new.get(c, F.col(f"row.`{c}`")).cast(types[c]).alias(c) for c in documents.columns if c in new or c != "text"]
 
 
+def _keyed(documents: DataFrame, name: str) -> DataFrame:
+    """``(key, row)``: every row of ``documents`` with a key of its own, stored so that the keys stay."""
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    return stored(documents.select(F.monotonically_increasing_id().alias("key"), row.alias("row")), name)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects; empty texts are judged like others."""
     machine = quality.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -23,13 +29,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates: that with the smallest doc_id, the first of equal ones.
 
-    Rows that repeat a doc_id stay or go together; rows without one go.
+    Rows without a doc_id are kept where no row of their group has one.
     """
-    groups = anchor_duplicates.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    keyed = _keyed(docs, "keyed-documents")
+    groups = anchor_duplicates.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    ids = keyed.select("key", F.col("row.doc_id").cast("long").alias("id"))
+    order = F.struct(F.col("id").isNull().alias("missing"), "id", "key")
+    first = (
+        groups.select(F.col("doc_id").alias("key"), "component_id")
+        .join(ids, "key")
+        .groupBy("component_id")
+        .agg(F.min(order).alias("first"))
+        .select("first.key")
+    )
+    return keyed.join(first, "key", "left_semi").select("row.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +55,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold passages of the benchmark; rows without a doc_id stay."""
-    overlap = decontamination.benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(overlap.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Leave out documents that hold passages of the benchmark; each row is judged by its own text."""
+    keyed = _keyed(docs, "keyed-documents")
+    texts = keyed.select(F.col("key").alias("doc_id"), "row.text")
+    overlap = decontamination.benchmark_overlap(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(overlap.where("contaminated").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
