@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kosar.config import work_path
 from kosar.operators import dedup as dedup_ops
-from kosar.operators import encoding, evaluation, holdout, interactions, ratings, scoring, shuffling, sketches, validation
+from kosar.operators import encoding, evaluation, holdout, interactions, ratings, scoring, shuffling, sketches, spellings, validation
 from kosar.operators.bpr import BPRModel, BPRParams
 from kosar.operators.scoring import FactorModel
 from kosar.plans import evaluation as evaluation_plan
@@ -100,6 +100,12 @@ def split_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merge_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the valid lines with one spelling for each product; returns every spelling with the one it became."""
+    out = work_path(spark, "merge_spellings")
+    return spellings.merge_spellings(tables.basket_lines(spark, folder), f"{out}/spellings", f"{out}/lines")
+
+
 def basket_count(spark: SparkSession, folder: str) -> DataFrame:
     """Exact number of distinct baskets among valid lines (the test-set size)."""
     return holdout.basket_count(tables.basket_lines(spark, folder))
@@ -281,6 +287,20 @@ def answer_requests(spark: SparkSession, folder: str) -> DataFrame:
     return serving.answer_requests(spark, tables.recommend_requests(spark, folder), pinned_model(spark, folder), paths)
 
 
+def fold_in_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Factors for baskets newer than the pinned model; requests for them are answered and logged."""
+    factors = work_path(spark, "folded_basket_factors")
+    paths = _serving_paths(spark, "fold_in_baskets")
+    return serving.answer_unseen_baskets(
+        spark,
+        tables.recommend_requests(spark, folder),
+        tables.basket_lines(spark, folder),
+        pinned_model(spark, folder),
+        factors,
+        paths,
+    )
+
+
 def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the request table twice; the log keeps one record per request."""
     paths = _serving_paths(spark, "prediction_log")

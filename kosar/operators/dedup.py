@@ -29,9 +29,11 @@ def priority_order():
     ]
 
 
-def priority_dedup(lines: DataFrame) -> DataFrame:
+def priority_dedup(lines: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """One valid line per (basket, product), times parsed.
 
+    The kept line brings its ``carried`` columns along; they never influence the choice.
+
     A ranking window with ``row_number() = 1`` lets Catalyst insert a
     partial per-key limit before the shuffle, so replayed copies and repeated
     keys collapse map-side and a hot key cannot flood one reducer.
@@ -41,7 +43,7 @@ def priority_dedup(lines: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
-        .select(*DEDUP_COLUMNS)
+        .select(*DEDUP_COLUMNS, *carried)
     )
 
 

@@ -20,13 +20,15 @@ def holdout_key(seed: int = DEFAULT_SEED):
     return digest(F.col("basket"), F.col("product"), seed=seed)
 
 
-def split_lines(lines: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def split_lines(lines: DataFrame, seed: int = DEFAULT_SEED, carried: tuple[str, ...] = ()) -> DataFrame:
     """Deduplicated valid lines with ``is_test`` set on one line per basket.
 
+    ``carried`` names further columns of ``lines`` that kept lines retain.
+
     The window is partitioned by basket; after deduplication a basket holds
     at most one line per product, so no partition outgrows the catalogue.
     """
-    dedup = priority_dedup(lines)
+    dedup = priority_dedup(lines, carried)
     w = Window.partitionBy("basket").orderBy(holdout_key(seed), F.col("product"))
     return dedup.withColumn("is_test", F.row_number().over(w) == 1)
 
