@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ["basket_lines", "model_basket_factors", "model_product_factors", "recommend_requests"]
-
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view of each table in the folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
+    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+        name = os.path.basename(path).removesuffix(".parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
