@@ -12,7 +12,8 @@ filter of fixed size that every task gets. It never misses a phrase. It may
 take a rare one for a common one; that one is then counted over its own full
 cycle, found to be rare and dropped. Counts are exact either way.
 
-Phrases are told apart by 64-bit hashes until their texts are read at the end.
+Phrases are told apart by 64-bit hashes. With its count, each keeps the number
+of one document that has it, where its text is read at the end.
 """
 
 from __future__ import annotations
@@ -52,7 +53,10 @@ _GATHERED = 1 << 21
 
 
 def _phrases(batch: pa.RecordBatch) -> tuple[Words, Callable[[int], np.ndarray], Callable[[int], np.ndarray]]:
-    """The words of a batch, the key of the phrase of n words from each word on, and where such a phrase exists."""
+    """The words of a batch, the key of the phrase of n words from each word on, and where such a phrase exists.
+
+    The phrase of no words has a key for each language. It occurs at every word.
+    """
     words = find_words(batch.column("text"), _WORD, LOWER)
     ends = np.concatenate([[0], np.cumsum(_ENDS[words.data])])
     piece = ends[words.start] + words.document() if len(words.start) else words.start
@@ -61,7 +65,7 @@ def _phrases(batch: pa.RecordBatch) -> tuple[Words, Callable[[int], np.ndarray],
     seed = seeds[of][words.document()]
 
     def keys(n: int) -> np.ndarray:
-        return mix(words.runs(n) + seed)
+        return mix(words.runs(n) + seed) if n else mix(seed)
 
     def whole(n: int) -> np.ndarray:
         fits = words.left() >= n
@@ -83,84 +87,72 @@ def _since(keys: np.ndarray, reached: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _count(batches: Iterable[pa.RecordBatch], step: int, shards: int, bits: int, reached: Broadcast) -> Iterator[pa.RecordBatch]:
-    """``(key, size, since, n)`` of the phrases that are due in this scan, summed over the task as far as memory allows."""
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint16), np.zeros(0, np.int64))]
+    """``(key, size, since, n, doc)`` of the phrases that are due in this scan, summed over the task as far as memory allows."""
+    nothing = tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint16, np.int64, np.int64))
+    found = [nothing]
 
-    def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, marks, counts = (np.concatenate(column) for column in zip(*found))
+    def merged() -> tuple[np.ndarray, ...]:
+        keys, marks, counts, docs = (np.concatenate(column) for column in zip(*found))
         unique, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        return unique, marks[first], np.bincount(at, counts, len(unique)).astype(np.int64)
+        return unique, marks[first], np.bincount(at, counts, len(unique)).astype(np.int64), docs[first]
 
     def rows() -> pa.RecordBatch:
-        keys, marks, counts = merged()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array((marks >> 8).astype(np.int32)), pa.array((marks & 255).astype(np.int32)), pa.array(counts)],
-            ["key", "size", "since", "n"],
-        )
+        keys, marks, counts, docs = merged()
+        columns = [keys.view(np.int64), (marks >> 8).astype(np.int32), (marks & 255).astype(np.int32), counts, docs]
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["key", "size", "since", "n", "doc"])
 
-    def add(keys: np.ndarray, size: int, since: np.ndarray) -> None:
+    def add(keys: np.ndarray, size: int, since: np.ndarray, docs: np.ndarray) -> None:
         due = (since <= step) & (step < since.astype(np.int64) + shards)
         unique, first, counts = np.unique(keys[due], return_index=True, return_counts=True)
-        found.append((unique, since[due][first] + np.uint16(size << 8), counts))
+        found.append((unique, since[due][first] + np.uint16(size << 8), counts, docs[due][first]))
 
     for batch in slices(batches, "text"):
         words, keys, whole = _phrases(batch)
         at = np.arange(len(words.start))  # where phrases of common parts begin
+        docs = batch.column("doc").to_numpy()[words.document()]
         own = keys(1)
         if step < shards:
-            add(own, 1, np.zeros(len(own), np.uint8))
+            for size in (0, 1):
+                add(keys(size), size, np.zeros(len(own), np.uint8), docs)
         for size in range(2, LONGEST + 1):
             since = np.full(len(words.start) + 1, _NEVER, np.uint8)
             since[at] = _since(own, reached.value, bits)
             at = at[(since[at] != _NEVER) & (since[at + 1] != _NEVER)]
             at = at[whole(size)[at]]
             own = keys(size)[at]
-            add(own, size, np.maximum(since[at], since[at + 1]))
-        if sum(len(keys) for keys, _, _ in found) > _GATHERED:
+            add(own, size, np.maximum(since[at], since[at + 1]), docs[at])
+        if sum(len(columns[0]) for columns in found) > _GATHERED:
             found[:] = [merged()]
             if len(found[0][0]) > _GATHERED // 2:
                 yield rows()
-                found[:] = [tuple(column[:0] for column in found[0])]
+                found[:] = [nothing]
     yield rows()
 
 
-def _read(batches: Iterable[pa.RecordBatch], bits: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The texts and parts of common phrases, once a task, and the number of words of each language."""
-    seen, totals = np.zeros(0, np.uint64), {}
+_TEXTS = "key long, lang string, phrase string, left array<long>, right array<long>, every long"
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each phrase that a document is asked for, and the keys of its parts; each phrase is asked for once."""
     for batch in slices(batches, "text"):
         words, keys, whole = _phrases(batch)
         of, languages = words.document(), batch.column("lang").to_pylist()
-        for language, n in zip(languages, np.diff(words.first).tolist()):
-            totals[language] = totals.get(language, 0) + n
-        every = [None, *(keys(n) for n in range(1, LONGEST + 1))]
-        rows = []
+        asked = batch.column("keys").flatten().to_numpy().view(np.uint64)
+        every = [keys(n).view(np.int64) for n in range(LONGEST + 1)]
+        columns = [[] for _ in range(6)]
         for size in range(2, LONGEST + 1):
             at = np.flatnonzero(whole(size))
-            at = at[_since(every[size][at], common.value, bits) != _NEVER]
-            new, first = np.unique(every[size][at], return_index=True)
-            fresh = ~np.isin(new, seen)
-            seen = np.concatenate([seen, new[fresh]])
-            for i in at[first[fresh]].tolist():
+            at = at[np.isin(every[size][at].view(np.uint64), asked)]
+            at = at[np.unique(every[size][at], return_index=True)[1]]
+            for i in at.tolist():
                 text = " ".join(part for part in words.text(i, i + size).replace("\t", " ").split(" ") if part)
-                left = [int(every[k][i].view(np.int64)) for k in range(1, size)]
-                right = [int(every[size - k][i + k].view(np.int64)) for k in range(1, size)]
-                rows.append((int(every[size][i].view(np.int64)), languages[of[i]], text, left, right, None))
-        if rows:
-            yield _as_batch(rows)
-        seen = seen if len(seen) <= _GATHERED else seen[:0]
-    yield _as_batch([(None, language, None, None, None, n) for language, n in totals.items()])
-
-
-_TEXTS = "key long, lang string, phrase string, left array<long>, right array<long>, words long"
-
-
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
-    columns = list(zip(*rows)) or [()] * len(types)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(column, kind) for column, kind in zip(columns, types)],
-        ["key", "lang", "phrase", "left", "right", "words"],
-    )
+                left = [every[k][i] for k in range(1, size)]
+                right = [every[size - k][i + k] for k in range(1, size)]
+                for column, value in zip(columns, (every[size][i], languages[of[i]], text, left, right, every[0][i])):
+                    column.append(value)
+        types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
+        names = ["key", "lang", "phrase", "left", "right", "every"]
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, types)], names)
 
 
 def _mark(keys: DataFrame, filter_: np.ndarray, bits: int, step: int) -> bool:
@@ -183,9 +175,11 @@ def _mark(keys: DataFrame, filter_: np.ndarray, bits: int, step: int) -> bool:
 
 
 def common_phrases(shards: list[DataFrame], threshold: int = THRESHOLD, bits: int = PLACES_BITS) -> DataFrame:
-    """``(key, size, n)`` of all phrases of up to ``LONGEST`` words that occur ``threshold`` times or more.
+    """``(key, size, n, doc)`` of all phrases of up to ``LONGEST`` words that occur ``threshold`` times or more.
 
-    ``shards`` are ``(lang, text)`` tables that can be read again and again.
+    ``shards`` are ``(lang, text, doc)`` tables that can be read again and
+    again. ``doc`` is the number of a document, in the result of one that has
+    the phrase. The phrase of no words counts all words of a language.
     Each scan adds to a table of the phrases on their way. A phrase leaves it
     once its cycle is over.
     """
@@ -194,29 +188,31 @@ def common_phrases(shards: list[DataFrame], threshold: int = THRESHOLD, bits: in
         raise ValueError(f"there can be at most {_NEVER // (LONGEST + 1) - 1} shards")
     reached = np.full(1 << bits, _NEVER, np.uint8)
     folder = work_path(spark, "phrase-counts")
-    counting = spark.createDataFrame([], "key long, size int, since int, n long")
+    counting = spark.createDataFrame([], "key long, size int, since int, n long, doc long")
     step, last = 0, cycle
     while step < last:
         shared = spark.sparkContext.broadcast(reached)
         scan = partial(_count, step=step, shards=cycle, bits=bits, reached=shared)
         new = shards[step % cycle].mapInArrow(scan, counting.schema).withColumn("before", F.lit(0).cast("long"))
         both = new.union(counting.withColumn("before", F.col("n")))
-        totals = both.groupBy("key", "size", "since").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+        totals = both.groupBy("key", "size", "since").agg(
+            F.sum("n").alias("n"), F.sum("before").alias("before"), F.min("doc").alias("doc")
+        )
         over = F.col("since") + cycle <= step + 1
         totals.where(~over | (F.col("n") >= threshold)).withColumn("over", over).write.partitionBy("over").parquet(
             f"{folder}/step={step}"
         )
-        written = spark.read.schema("key long, size int, since int, n long, before long, over boolean").parquet(
+        written = spark.read.schema("key long, size int, since int, n long, before long, doc long, over boolean").parquet(
             f"{folder}/step={step}"
         )
-        grown = written.where((F.col("n") >= threshold) & (F.col("before") < threshold) & (F.col("size") < LONGEST))
+        grown = written.where((F.col("n") >= threshold) & (F.col("before") < threshold) & F.col("size").between(1, LONGEST - 1))
         step += 1
         if _mark(grown, reached, bits, step):
             last = step + cycle
         shared.destroy()
-        counting = written.where("not over").select("key", "size", "since", "n")
-    every = spark.read.schema("key long, size int, n long, over boolean, step int").parquet(folder)
-    return every.where("over").select("key", "size", "n")
+        counting = written.where("not over").select("key", "size", "since", "n", "doc")
+    every = spark.read.schema("key long, size int, n long, doc long, over boolean, step int").parquet(folder)
+    return every.where("over").select("key", "size", "n", "doc")
 
 
 def exact_score(a: Column, n: Column, left: Column, right: Column) -> Column:
@@ -249,34 +245,29 @@ def collocations(
     spark = documents.sparkSession
     ship_package(spark)
     folder = work_path(spark, "phrase-shards")
-    texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("string"))
-    dealt = texts.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int"))
-    dealt.write.partitionBy("shard").parquet(folder)
-    shares = spark.read.schema("lang string, text string, shard int").parquet(folder)
-    counts = common_phrases([shares.where(F.col("shard") == i).select("lang", "text") for i in range(shards)], threshold, bits)
-
-    common = np.full(1 << bits, _NEVER, np.uint8)
-    _mark(counts.where("size > 1").select("key"), common, bits, 0)
-    read = partial(_read, bits=bits, common=spark.sparkContext.broadcast(common))
-    found = stored(shares.select("lang", "text").mapInArrow(read, _TEXTS), "phrase-texts")
-    words = found.where("key is null").groupBy("lang").agg(F.sum("words").alias("n"))
-    phrases = (
-        found.where("key is not null")
-        .groupBy("key")
-        .agg(*[F.first(name).alias(name) for name in ("lang", "phrase", "left", "right")])
-        .join(counts.select("key", F.col("n").alias("a")), "key")
+    texts = documents.select(
+        F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
+        F.col("text").cast("string").alias("text"),
+        F.monotonically_increasing_id().alias("doc"),
     )
+    texts.withColumn("shard", F.pmod("doc", F.lit(shards)).cast("int")).write.partitionBy("shard").parquet(folder)
+    numbered = spark.read.schema("lang string, text string, doc long, shard int").parquet(folder)
+    counts = common_phrases([numbered.where(F.col("shard") == i).drop("shard") for i in range(shards)], threshold, bits)
+
+    asked = counts.where("size > 1").groupBy("doc").agg(F.collect_list("key").alias("keys"))
+    found = stored(numbered.drop("shard").join(asked, "doc").mapInArrow(_read, _TEXTS), "phrase-texts")
+    phrases = found.join(counts.select("key", F.col("n").alias("a")), "key")
 
     longer = phrases.select(F.explode(F.array(F.element_at("left", -1), F.col("right")[0])).alias("key"), "a")
     covered = longer.groupBy("key").agg(F.max("a").alias("longer"))
     kept = phrases.join(covered, "key", "left").where(f"longer is null or 100 * longer < {int(inside)} * a")
 
-    cuts = kept.select("key", "a", "lang", "phrase", F.posexplode(F.arrays_zip("left", "right")).alias("k", "part"))
-    parts = cuts.select("key", "a", "lang", "phrase", "k", F.col("part.left").alias("left"), F.col("part.right").alias("right"))
+    cuts = kept.select("key", "a", "every", "lang", "phrase", F.posexplode(F.arrays_zip("left", "right")).alias("k", "part"))
+    parts = cuts.select("key", "a", "every", "lang", "phrase", "k", F.col("part.left").alias("left"), F.col("part.right").alias("right"))
     cut = (
         parts.join(counts.select(F.col("key").alias("left"), F.col("n").alias("l")), "left")
         .join(counts.select(F.col("key").alias("right"), F.col("n").alias("r")), "right")
-        .join(words, "lang")
+        .join(counts.where("size = 0").select(F.col("key").alias("every"), "n"), "every")
         .withColumn("score", exact_score(*map(F.col, ("a", "n", "l", "r"))))
         .groupBy("key")
         .agg(F.min(F.struct("score", "k", "l", "r", "n", "a", "lang", "phrase")).alias("best"))

@@ -65,10 +65,10 @@ def test_equals_a_plain_count(spark, rows, threshold, shards, first, inside, bit
 
 def test_counts_passed_on_early_change_nothing(spark, rows, monkeypatch):
     table = spark.createDataFrame(rows, SCHEMA).coalesce(1)
-    whole = list(module._count(iter(table.select("lang", "text").toArrow().to_batches()), 0, 1, 15, _Value()))
+    whole = list(module._count(iter(table.selectExpr("coalesce(lang, 'und') as lang", "text", "cast(key as long) as doc").fillna(0).toArrow().to_batches()), 0, 1, 15, _Value()))
     monkeypatch.setattr(module, "_GATHERED", 5)
     monkeypatch.setattr(module, "slices", lambda batches, column: (batch.slice(i, 1) for batch in batches for i in range(len(batch))))
-    parts = list(module._count(iter(table.select("lang", "text").toArrow().to_batches()), 0, 1, 15, _Value()))
+    parts = list(module._count(iter(table.selectExpr("coalesce(lang, 'und') as lang", "text", "cast(key as long) as doc").fillna(0).toArrow().to_batches()), 0, 1, 15, _Value()))
     assert len(parts) > len(whole) == 1
 
     def summed(batches):
