@@ -257,12 +257,13 @@ def response_maps(answers: Answers) -> DataFrame:
     keys = F.transform(items, lambda x: x["product_id"].cast("string"))
     return (
         answers.ok()
-        .select("request_id", "basket", "top_n")
+        .select("request_id", "basket", "top_n", "requested_at")
         .join(folded, "request_id", "left")
         .select(
             "request_id",
             "basket",
             "top_n",
+            "requested_at",
             F.map_from_arrays(keys, F.transform(items, lambda x: x["product"])).alias("product_name"),
             F.map_from_arrays(keys, F.transform(items, lambda x: x["score"])).alias("score"),
         )
@@ -271,12 +272,18 @@ def response_maps(answers: Answers) -> DataFrame:
 
 def request_records(answers: Answers, default_top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Log records: request_id, raw basket, effective top_n, prediction maps."""
+    return timed_records(answers, default_top_n).drop("requested_at")
+
+
+def timed_records(answers: Answers, default_top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Log records with the time of their request, which tells the log where to look for earlier copies."""
     maps = response_maps(answers)
     return maps.select(
         "request_id",
         "basket",
         F.coalesce(F.col("top_n"), F.lit(default_top_n)).cast("int").alias("top_n"),
         F.struct("product_name", "score").alias("prediction"),
+        "requested_at",
     )
 
 

@@ -85,21 +85,25 @@ def build_split(lines: DataFrame, seed: int = DEFAULT_SEED, fitted: DataFrame |
     return SplitData(fitted, split, train_rated, test_rated, triplets)
 
 
-def build_stored_split(lines: DataFrame, seed: int = DEFAULT_SEED) -> SplitData:
-    """The split with its dictionaries and triplets written once below the shared work folder.
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_triplets(data: SplitData) -> SplitData:
+    """The same split with its triplets written once below the shared work folder; releases the cached lines.
 
     For jobs that read them many times, such as fitting and measuring a model.
     """
+    stored = replace(data, triplets=_stored(data.triplets, "coded-triplets"))
+    data.split.unpersist()
+    return stored
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = work_path(df.sparkSession, name)
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    data = build_split(lines, seed, stored(encoding.ordinal_fit(lines), "dictionaries"))
-    data = replace(data, triplets=stored(data.triplets, "coded-triplets"))
-    data.split.unpersist()
-    return data
+def build_stored_split(lines: DataFrame, seed: int = DEFAULT_SEED) -> SplitData:
+    """The split with its dictionaries and triplets written once below the shared work folder."""
+    return store_triplets(build_split(lines, seed, _stored(encoding.ordinal_fit(lines), "dictionaries")))
 
 
 def write_split(data: SplitData, folder: str) -> dict[str, str]:

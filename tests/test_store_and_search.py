@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from kosar.operators.holdout import basket_filter
 from kosar.operators.scoring import FactorModel
-from kosar.plans import serving, training
+from kosar.plans import serving, splitting, training
 from kosar.schema import BASKET_LINES, RECOMMEND_REQUESTS
-from kosar.sources import store
+from kosar.sources import prediction_log, store
 
 
 def _model(spark, sign=1.0):
@@ -73,6 +74,46 @@ def test_json_log_and_strict_mode(spark):
         serving.answer_requests(spark, _requests(spark, [(3, "nope", 1)]), model, strict_paths, strict=True)
 
 
+def test_log_is_read_by_day(spark):
+    root = tempfile.mkdtemp(prefix="kosar-log-")
+    paths = serving.ServingPaths(f"{root}/log", f"{root}/rejects")
+    model, monday = _model(spark), dt.datetime(2026, 11, 30, 23, 59)
+    asked = [(1, "x", 1, monday), (2, "x", 1, monday + dt.timedelta(minutes=1)), (3, "?", 1, monday)]
+    requests = spark.createDataFrame(asked, RECOMMEND_REQUESTS)
+    for part in (requests, requests, requests.where("request_id = 2")):
+        serving.answer_requests(spark, part, model, paths)
+    assert sorted(r["request_id"] for r in prediction_log.read_log(spark, paths.log).collect()) == [1, 2]
+    assert prediction_log.read_rejects(spark, paths.rejects).count() == 1
+    some = prediction_log.read_log(spark, paths.log, days=[monday.date()])
+    assert [r["request_id"] for r in some.collect()] == [1]
+    plan = some._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(requested_on" in plan
+
+
+def test_trials_run_side_by_side(spark, monkeypatch):
+    rows = [(f"l{b}-{p}", f"b{b}", f"u{b % 4}", f"p{p}", None, None, None) for b in range(12) for p in range(b % 3, 9, 2)]
+    data = splitting.build_stored_split(spark.createDataFrame(rows, BASKET_LINES))
+    together, fit = threading.Barrier(3, timeout=120), training.fit
+
+    def search(side_by_side):
+        root = tempfile.mkdtemp(prefix="kosar-trials-")
+        table = training.parameter_search(
+            spark, data, "e", f"{root}/models", f"{root}/trials", 3, max_iter=3, run_prefix="t", side_by_side=side_by_side
+        )
+        models = [store.read_model_rows(spark, f"{root}/models", f"t-{i}").count() for i in range(3)]
+        return table.collect(), models, store.read_trials(spark, f"{root}/trials", "e").count()
+
+    one_by_one = search(1)
+
+    def fit_together(*args):
+        together.wait()  # passes only once three trials have begun
+        return fit(*args)
+
+    monkeypatch.setattr(training, "fit", fit_together)
+    assert search(3) == one_by_one
+    assert one_by_one[2] == 3 and min(one_by_one[1]) > 0
+
+
 def test_basket_filter(spark):
     lines = spark.createDataFrame(
         [("l1", "b1", "u", "p", True, None, None), ("l2", "b1 ", "u", "p", True, None, None)], BASKET_LINES
