@@ -32,10 +32,6 @@ COUNTS_SCHEMA = T.StructType(
     ]
 )
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# Keeps the ids on disk; Spark's default store keeps them all in memory.
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def basket_kinds(lines: DataFrame, model: FactorModel) -> DataFrame:
     """``(basket, known)``: the model's baskets, and those that only valid lines have."""
@@ -78,7 +74,9 @@ def start_staleness_stream(
 
     ``counts_path`` and ``checkpoint`` belong together: a new checkpoint needs
     a new table. A stopped stream resumes from its checkpoint without gaps or
-    repeats.
+    repeats. The request ids are kept in the session's state store; where they
+    outgrow the executors' memory, choose Spark's RocksDB store before the
+    first start.
     """
     apply_session_defaults(spark)
 
@@ -97,14 +95,7 @@ def start_staleness_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    own_store = spark.conf.get(_STATE_STORE, None)
-    if own_store is not None:
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    return writer.start()
 
 
 def read_staleness(spark: SparkSession, counts_path: str) -> DataFrame:
