@@ -1,20 +1,19 @@
 """Remove passages that an earlier document already has.
 
-Every run of 50 words is a suffix of its document, cut to that depth; a
-passage repeats where two suffixes share a path of the suffix tree that long.
-The tree is never held whole. Its suffixes are grouped by prefixes of varying
-length, each ending at the next *anchor*: a place that a minimum of word
-hashes chooses by content alone, so equal suffixes have equal prefixes. The
-groups are kept small in three steps:
-
-1. Only suffixes whose anchor occurs in several documents can repeat.
-2. Neighbouring suffixes that lead to the same anchor travel as one branch.
-   Copies of a branch are folded into the one of the smallest doc_id.
-3. The remaining branches are opened into their suffixes, and the suffixes
-   are folded into the nodes at full depth.
-
-Folding is a minimum by key, so it starts before the shuffle, and a passage
-that a third of all documents hold never meets in one task.
+All suffixes of all documents form one suffix tree, which is never held whole.
+Suffixes are grouped by prefixes of varying length, each ending at the next
+*anchor*: a place that a minimum of word hashes chooses by content alone, so
+suffixes with an equal path of 50 words have equal prefixes. A group holds one
+subtree, and one task sorts its suffixes; those that stand together with an
+equal path hang below one internal node at least 50 words deep. Consecutive
+suffixes of a document below nodes that an earlier document also reaches are
+one maximal repeat within the group.
+
+Only suffixes whose anchor occurs in several documents are sent to groups. A
+prefix whose group would not fit a task is lengthened to the full 50 words.
+Such a group has one node, of which only the smallest doc_id is needed. That is
+a minimum by key, which starts before the shuffle, so a passage that a third of
+all documents hold never meets in one task.
 """
 
 from __future__ import annotations
@@ -29,9 +28,13 @@ from pyspark.sql import functions as F
 from kosar.config import ship_package
 from kosar.llm.storage import stored
 from kosar.llm.wordarrays import UNSPACED, Words, find_words, slices, sliding
+from kosar.operators.skew import hot_keys, salted_join
 
 PASSAGE_WORDS = 50
 
+# Suffixes of one subtree that a task holds at most, in about 50 MB.
+GROUP_SUFFIXES = 1 << 20
+
 # The end of a range that covers all words, however many.
 TO_THE_END = 2**31 - 1
 
@@ -73,11 +76,10 @@ def _anchors(documents: DataFrame, passage: int) -> DataFrame:
 
 
 def _branches(documents: DataFrame, passage: int) -> DataFrame:
-    """``(doc_id, mark, at, first, last, suffixes)`` for ``documents`` with their ``shared`` anchors.
+    """``(doc_id, mark, at, prefix, suffixes)`` for ``documents`` with their ``shared`` anchors.
 
     A branch is the suffixes from word ``at`` on that lead to one shared
-    anchor, as hashes. Its first and last suffix overlap, so these two hashes
-    stand for all of its words.
+    anchor, each as the hash of its path of ``passage`` words.
     """
 
     def batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,21 +105,87 @@ def _branches(documents: DataFrame, passage: int) -> DataFrame:
                     batch.column("doc_id").take(pa.array(of[chosen])),
                     batch.column("mark").take(pa.array(of[chosen])),
                     pa.array(place.astype(np.int32)),
-                    pa.array(suffix[first]),
-                    pa.array(suffix[first + sizes - 1]),
+                    pa.array(anchor[begins[chosen]].view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.r_[first, len(every)].astype(np.int32)), pa.array(suffix)),
                 ],
-                ["doc_id", "mark", "at", "first", "last", "suffixes"],
+                ["doc_id", "mark", "at", "prefix", "suffixes"],
             )
 
-    return documents.mapInArrow(batches, "doc_id long, mark long, at int, first long, last long, suffixes array<long>")
+    return documents.mapInArrow(batches, "doc_id long, mark long, at int, prefix long, suffixes array<long>")
+
+
+def _repeats(group: pa.RecordBatch, passage: int) -> pa.RecordBatch:
+    """``(doc_id, mark, start, end)``: the repeats in whole subtrees, each as long as its branch allows."""
+    suffixes = group.column("suffixes")
+    sizes, suffix = suffixes.value_lengths().to_numpy(), suffixes.flatten().to_numpy()
+    branch = np.repeat(np.arange(len(sizes)), sizes)
+    step = np.arange(len(suffix)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.argsort(suffix)
+    path, document = suffix[order], group.column("doc_id").to_numpy()[branch[order]]
+    node = np.flatnonzero(np.r_[True, path[1:] != path[:-1]])
+    earliest = np.minimum.reduceat(document, node)
+    again = np.zeros(len(suffix) + 1, bool)
+    again[order] = document > np.repeat(earliest, np.diff(np.r_[node, len(path)]))
+    begins = np.r_[step == 0, True]  # a new branch begins here
+    starts = np.flatnonzero(again[:-1] & (begins[:-1] | ~again[np.arange(len(suffix)) - 1]))
+    ends = np.flatnonzero(again[:-1] & (begins[1:] | ~again[1:]))
+    of = branch[starts]
+    at = group.column("at").to_numpy()[of]
+    return pa.RecordBatch.from_arrays(
+        [
+            group.column("doc_id").take(pa.array(of)),
+            group.column("mark").take(pa.array(of)),
+            pa.array((at + step[starts]).astype(np.int32)),
+            pa.array((at + step[ends] + passage).astype(np.int32)),
+        ],
+        ["doc_id", "mark", "start", "end"],
+    )
+
+
+def _repeats_in_subtrees(branches: DataFrame, passage: int, most: int) -> DataFrame:
+    """``(doc_id, mark, start, end)`` for branches whose subtrees have ``most`` suffixes at most."""
+
+    def search(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        size = 0
+        for batch in rows:
+            held.append(batch)
+            size += len(batch.column("suffixes").flatten())
+            if size < most:
+                continue
+            whole = pa.concat_batches(held)
+            prefix = whole.column("prefix").to_numpy()
+            done = int(np.searchsorted(prefix, prefix[-1]))  # the last subtree may go on in the next batch
+            if done:
+                yield _repeats(whole.slice(0, done), passage)
+            held = [whole.slice(done)]
+            size = len(held[0].column("suffixes").flatten())
+        if size:
+            yield _repeats(pa.concat_batches(held), passage)
+
+    subtrees = branches.repartition("prefix").sortWithinPartitions("prefix")
+    return subtrees.mapInArrow(search, "doc_id long, mark long, start int, end int")
+
+
+def _repeats_at_full_depth(branches: DataFrame, passage: int, most: int) -> DataFrame:
+    """``(doc_id, mark, start, end)`` for branches of any number, each suffix grouped by its whole path."""
+    opened = branches.select("doc_id", "mark", "at", F.posexplode("suffixes").alias("step", "suffix"))
+    nodes = opened.groupBy("suffix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+    nodes = stored(nodes.where("a < b"), "nodes")
+    start = F.col("at") + F.col("step")
+    return (
+        salted_join(opened, nodes, ["suffix"], hot_keys(nodes, ["suffix"], "n", most), [F.col("doc_id"), F.col("at")])
+        .where("doc_id > a")
+        .select("doc_id", "mark", start.alias("start"), (start + passage).alias("end"))
+    )
 
 
-def repeated_ranges(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
+def repeated_ranges(documents: DataFrame, passage: int = PASSAGE_WORDS, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """``(doc_id, mark, starts, ends)``: word ranges that a document with a smaller doc_id also has.
 
     ``mark`` is the hash of the text that the ranges belong to, as rows with
-    one doc_id may differ in text. An end may lie beyond the last word.
+    one doc_id may differ in text. An end may lie beyond the last word. A
+    subtree of ``group_suffixes`` or more is split by the whole path.
     """
     ship_package(documents.sparkSession)
     texts = (
@@ -132,40 +200,34 @@ def repeated_ranges(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataF
     twins = marks.join(firsts, ["mark", "check", "size"]).where("doc_id > a").select("doc_id", "mark")
     whole = every.join(twins, ["doc_id", "mark"], "left_semi").select("doc_id", "mark").distinct()
     anchors = every.join(twins, ["doc_id", "mark"], "left_anti")
-    several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+    several = stored(several.where("a < b").select("anchor", "n"), "shared-anchors")
     shared = (
-        anchors.join(several.select("anchor"), "anchor")
+        salted_join(anchors, several, ["anchor"], hot_keys(several, ["anchor"], "n"), [F.col("doc_id")])
         .groupBy("doc_id", "mark")
         .agg(F.collect_set("anchor").alias("shared"))
     )
     branches = stored(_branches(texts.join(shared, ["doc_id", "mark"]), passage), "branches")
-    leads = branches.groupBy("first", "last").agg(F.min("doc_id").alias("lead"))
-    led = branches.join(leads, ["first", "last"])
-    copies = led.where("doc_id > lead").select(
-        "doc_id", "mark", F.col("at").alias("start"), (F.col("at") + F.size("suffixes") - 1 + passage).alias("end")
-    )
-    opened = led.where("doc_id = lead").select("doc_id", "mark", "at", F.posexplode("suffixes").alias("step", "suffix"))
-    nodes = opened.groupBy("suffix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    later = (
-        opened.join(nodes, "suffix")
-        .where("doc_id > a")
-        .select(
-            "doc_id",
-            "mark",
-            (F.col("at") + F.col("step")).alias("start"),
-            (F.col("at") + F.col("step") + passage).alias("end"),
+    sizes = branches.groupBy("prefix").agg(F.sum(F.size("suffixes")).alias("n"))
+    large = hot_keys(sizes, ["prefix"], "n", group_suffixes).select("prefix")
+    if large.isEmpty():
+        repeats = _repeats_in_subtrees(branches, passage, group_suffixes)
+    else:
+        large = F.broadcast(stored(large, "large-prefixes"))  # one for every group_suffixes suffixes at most
+        repeats = _repeats_in_subtrees(branches.join(large, "prefix", "left_anti"), passage, group_suffixes).union(
+            _repeats_at_full_depth(branches.join(large, "prefix", "left_semi"), passage, group_suffixes)
         )
-    )
     return (
-        copies.union(later)
-        .union(whole.select("doc_id", "mark", F.lit(0), F.lit(TO_THE_END)))
+        repeats.union(whole.select("doc_id", "mark", F.lit(0), F.lit(TO_THE_END)))
         .groupBy("doc_id", "mark")
         .agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         .select("doc_id", "mark", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
     )
 
 
-def without_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
+def without_repeats(
+    documents: DataFrame, passage: int = PASSAGE_WORDS, group_suffixes: int = GROUP_SUFFIXES
+) -> DataFrame:
     """``(doc_id, text, n_words, n_removed, row)`` for every row of ``documents``.
 
     Words end at white space. ``text`` lacks every word covered by ``passage``
@@ -211,7 +273,7 @@ def without_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataF
                 ["doc_id", "text", "n_words", "n_removed", "row"],
             )
 
-    ranges = repeated_ranges(documents, passage)
+    ranges = repeated_ranges(documents, passage, group_suffixes)
     return (
         whole.withColumn("mark", F.xxhash64("text"))
         .join(ranges, ["doc_id", "mark"], "left")
