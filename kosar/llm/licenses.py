@@ -4,6 +4,8 @@ Overlapping windows of a document are compared with templates by MinHash: for
 each of several hash functions a window and a template share the smallest
 value about as often as they share runs of words. One shared value retrieves
 the template; the exact share of its runs found around the window decides.
+Only windows that hold a run of some template are formed, as no other can share
+a value. Notices too short for runs must be there word by word.
 Licences of one family differ by a word or a number in a long notice, so these
 must be the same, whatever the share.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosar.config import ship_package
-from kosar.llm.wordarrays import ALPHANUMERIC, LOWER, find_words, slices, sliding
+from kosar.llm.wordarrays import ALPHANUMERIC, LOWER, find_words, slices
 
 RUN_WORDS = 5
 MIN_SHARE = 0.8
@@ -66,6 +68,32 @@ def _public_licences() -> Iterator[tuple[str, str]]:
             )
 
 
+def _headings() -> Iterator[tuple[str, str]]:
+    """The first lines of full licence texts."""
+    yield "Apache-2.0", "Apache License Version 2.0, January 2004"
+    yield "GPL-1.0", "GNU General Public License Version 1, February 1989"
+    yield "GPL-2.0", "GNU General Public License Version 2, June 1991"
+    yield "GPL-3.0", "GNU General Public License Version 3, 29 June 2007"
+    yield "LGPL-2.0", "GNU Library General Public License Version 2, June 1991"
+    yield "LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"
+    yield "LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"
+    yield "AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"
+
+
+def _short_names() -> Iterator[tuple[str, str]]:
+    """Notices that name a licence by its abbreviation."""
+    for family, versions in [("GPL", ("2", "3")), ("LGPL", ("2.1", "3")), ("AGPL", ("3",))]:
+        for version in versions:
+            name = f"{family}-{version}" if "." in version else f"{family}-{version}.0"
+            for spelling in ("license", "licence"):
+                yield name, f"under the {family}v{version} {spelling}"
+                yield name, f"under the GNU {family}v{version} {spelling}"
+    for clauses in ("2", "3"):
+        yield "BSD", f"under the BSD {clauses}-Clause License"
+        yield "BSD", f"under the {clauses}-Clause BSD License"
+        yield "BSD", f"SPDX-License-Identifier: BSD-{clauses}-Clause"
+
+
 def _creative_commons() -> Iterator[tuple[str, str]]:
     """Notices of the Creative Commons licences in all versions, by short name, full name and address."""
     for short, *titles in [
@@ -88,7 +116,8 @@ def _creative_commons() -> Iterator[tuple[str, str]]:
 
 
 # Licence names and the notices that announce them.
-NOTICES = [
+_NAMED = [
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -124,8 +153,11 @@ NOTICES = [
     ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
     ("CC0-1.0", "under the Creative Commons CC0 1.0"),
     *_public_licences(),
+    *_headings(),
     *_creative_commons(),
 ]
+_TAGS = [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in _NAMED} - {"BSD"})]
+NOTICES = [*_NAMED, *_short_names(), *_TAGS]
 
 
 @dataclass
@@ -172,11 +204,30 @@ def _share(template: _Template, runs: np.ndarray, words: np.ndarray) -> float:
     return best
 
 
+def _known(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``values`` are among ``wanted``; a table of their lowest bits spares most of them a search."""
+    low = np.uint64((1 << 20) - 1)
+    table = np.zeros(1 << 20, bool)
+    table[wanted & low] = True
+    maybe = np.flatnonzero(table[values & low])
+    return maybe[np.isin(values[maybe], wanted)]
+
+
+def _windows_around(hits: np.ndarray, size: int, step: int, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(starts of windows, their runs as rows) for all windows with one of ``hits``, some thousand at a time."""
+    back = np.arange(-(-size // step))
+    number = np.unique((hits // step)[:, None] - back)
+    starts = number[number >= 0] * step
+    for part in np.array_split(starts, 1 + len(starts) * size // 1_000_000):
+        yield part, runs[np.minimum(part[:, None] + np.arange(size), len(runs) - 1)]
+
+
 def _window_sizes(templates: list[_Template]) -> dict[int, list[int]]:
     """Templates by the size of the windows they are looked up in: their own number of runs, cut to two binary digits."""
     sizes: dict[int, list[int]] = {}
     for i, template in enumerate(templates):
-        n = len(template.runs)
+        if not (n := len(template.runs)):
+            continue
         unit = 1 << max(0, n.bit_length() - 2)
         sizes.setdefault(-(-n // unit) * unit, []).append(i)
     return sizes
@@ -188,18 +239,25 @@ def licence_matches(documents: DataFrame, notices: list[tuple[str, str]], min_sh
     ``licences`` are the names of ``notices`` of whose runs of five words at
     least ``min_share`` stand together in the document, sorted, each once;
     ``shares`` has the largest share for each. The numbers and TELLING_WORDS of
-    a notice must all be there, and no other TELLING_WORDS. Words are letters
-    and digits, without regard to case. Notices need five words or more; they are few
-    enough to be sent to every task.
+    a notice must all be there, and no other TELLING_WORDS. Notices of fewer than
+    five words must stand there as they are. Words are letters and digits,
+    without regard to case. Notices are few enough to be sent to every task.
 
     Null and empty texts have none. Repeated rows are treated alike, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives an empty result.
     """
     ship_package(documents.sparkSession)
     templates = [_template(text) for _, text in notices]
-    if short := [text for (_, text), template in zip(notices, templates) if not len(template.runs)]:
-        raise ValueError(f"notices need at least {RUN_WORDS} words: {short}")
+    if empty := [text for (_, text), template in zip(notices, templates) if not template.words]:
+        raise ValueError(f"notices need words: {empty}")
+    short: dict[int, dict[int, str]] = {}  # by number of words: names by hash
+    for (name, text), template in zip(notices, templates):
+        if template.words < RUN_WORDS:
+            words = find_words(pa.array([text], pa.string()), ALPHANUMERIC, LOWER)
+            short.setdefault(template.words, {})[int(words.runs(template.words)[0])] = name
     sizes = _window_sizes(templates)
+    runs_of = {size: np.unique(np.concatenate([templates[i].runs for i in members])) for size, members in sizes.items()}
+    every = np.unique(np.concatenate([np.zeros(0, np.uint64), *runs_of.values()]))
     smallest_of = {
         f: {size: np.array([(templates[i].runs * f).min() for i in members]) for size, members in sizes.items()}
         for f in _FACTORS
@@ -214,15 +272,15 @@ def licence_matches(documents: DataFrame, notices: list[tuple[str, str]], min_sh
             runs, of = runs[places], words.document()[places]
             first = np.searchsorted(of, np.arange(len(batch) + 1))
             retrieved: set[tuple[int, int, int]] = set()
-            for factor in _FACTORS:
-                values = runs * factor
-                for size, members in sizes.items():
-                    step = max(1, size // 4)
-                    smallest = sliding(values, size, np.minimum)[::step]
-                    keys = smallest_of[factor][size]
-                    for window in np.flatnonzero(np.isin(smallest, keys)).tolist():
-                        for i in np.flatnonzero(keys == smallest[window]).tolist():
-                            retrieved.add((window * step, size, members[i]))
+            hits = _known(runs, every)
+            for size, members in sizes.items():
+                near = hits[np.isin(runs[hits], runs_of[size])]
+                for starts, windows in _windows_around(near, size, max(1, size // 4), runs):
+                    for factor in _FACTORS:
+                        smallest, keys = (windows * factor).min(axis=1), smallest_of[factor][size]
+                        for window in np.flatnonzero(np.isin(smallest, keys)).tolist():
+                            for i in np.flatnonzero(keys == smallest[window]).tolist():
+                                retrieved.add((int(starts[window]), size, members[i]))
             for start, size, i in retrieved:
                 # A window at the end of one document may show the next one's notice: look at each it touches.
                 for doc in range(of[start], of[min(start + size, len(of)) - 1] + 1):
@@ -233,6 +291,12 @@ def licence_matches(documents: DataFrame, notices: list[tuple[str, str]], min_sh
                     if share >= min_share:
                         name = notices[i][0]
                         found[doc][name] = max(share, found[doc].get(name, 0.0))
+            for length, named in short.items():
+                sequences, whole = words.runs(length), words.left() >= length
+                for at in _known(sequences, np.array(list(named), np.uint64)).tolist():
+                    if whole[at]:
+                        doc = int(np.searchsorted(words.first, at, "right")) - 1
+                        found[doc][named[int(sequences[at])]] = 1.0
             names = [sorted(f) for f in found]
             yield pa.RecordBatch.from_arrays(
                 [

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
+import pyarrow as pa
 import pytest
 
 from kosar.llm import licenses, page_text, text_fingerprints, url_rules
@@ -161,7 +163,40 @@ def test_licences_of_one_family_are_told_apart(documents_of, prose):
         ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
         ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
         ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("The MIT License (MIT)", ["MIT"]),
+        ("Licensed under the BSD 3-Clause License", ["BSD"]),
+        ("Released under the GPLv3 licence", ["GPL-3.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["GPL-3.0"]),
     ]
     texts = [text for text, _ in cases] + [f"{prose(60, i)} {text} {prose(60, i + 50)}" for i, (text, _) in enumerate(cases)]
     got = {r.doc_id: r.licences for r in licenses.licence_matches(documents_of(texts), licenses.NOTICES).collect()}
     assert [got[i] for i in range(len(texts))] == [names for _, names in cases] * 2
+
+
+def test_licences_equal_a_search_over_all_positions(documents_of, prose):
+    rng = random.Random(3)
+    notices, texts = licenses.NOTICES, []
+    for _ in range(60):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            words = rng.choice(notices)[1].split()
+            if rng.random() < 0.5:
+                words[rng.randrange(len(words))] = "changed"
+            parts += [prose(rng.randint(0, 60), rng.randrange(99)), " ".join(words[rng.randint(0, 1) :])]
+        texts.append(" ".join(parts))
+    got = {r.doc_id: r.licences for r in licenses.licence_matches(documents_of(texts), notices).collect()}
+    templates = [licenses._template(text) for _, text in notices]
+    size_of = {i: size for size, members in licenses._window_sizes(templates).items() for i in members}
+    for doc, text in enumerate(texts):
+        words = licenses.find_words(pa.array([text]), licenses.ALPHANUMERIC, licenses.LOWER)
+        runs, plain = words.runs(5)[words.left() >= 5], f" {' '.join(re.findall('[a-z0-9é]+', text.lower()))} "
+        expected = {n for n, t in notices if f" {' '.join(re.findall('[a-z0-9]+', t.lower()))} " in plain and len(t.split()) < 5}
+        for i, size in size_of.items():
+            if licenses.np.isin(runs, templates[i].runs).any():
+                for start in range(len(runs)):
+                    a, b = max(0, start - size), start + 2 * size
+                    if licenses._share(templates[i], runs[a:b], words.value[a : b + 4]) >= 0.8:
+                        expected.add(notices[i][0])
+        assert got[doc] == sorted(expected), text
