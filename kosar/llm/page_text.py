@@ -10,7 +10,7 @@ probability. All potentials are counted in labelled pages.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -28,7 +28,7 @@ _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
-_UNSEEN = frozenset("head script style template noscript svg math iframe object select textarea button title".split())
+_UNSEEN = frozenset("head script style template noscript svg annotation iframe object select textarea button title".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEAD = frozenset("base link meta noscript script style template title".split())
 
@@ -63,6 +63,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, "page")]
         self.open: list[tuple[str, int]] = [("page", 0)]  # elements with the number of their nearest node
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
         self.unseen = self.links = self.linked = 0
         self.pieces: list[str] = []
         self.feed(html)
@@ -85,18 +86,15 @@ class PageTree(HTMLParser):
         if any(tag in _BLOCKS for tag, _ in self.open[depth:]):
             self.end_block()
         for tag, _ in self.open[depth:]:
+            self.depths[tag].pop()
             self.unseen -= tag in _UNSEEN
             self.links -= tag == "a"
         del self.open[depth:]
 
     def last(self, tags: Iterable[str], within: Iterable[str] = ()) -> int:
         """Where the innermost open element among ``tags`` stands; 0 if ``within`` or the page comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in tags:
-                return depth
-            if self.open[depth][0] in within:
-                break
-        return 0
+        found, edge = (max((self.depths[t][-1] for t in names if self.depths[t]), default=0) for names in (tags, within))
+        return found if found >= edge else 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _HEAD and (depth := self.last(("head",))):
@@ -117,6 +115,7 @@ class PageTree(HTMLParser):
             names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
             self.nodes.append(Node(node, tag, tuple(sorted(set(_NAME.findall(names)))), given.get("data-main")))
             node = len(self.nodes) - 1
+        self.depths[tag].append(len(self.open))
         self.open.append((tag, node))
         self.unseen += tag in _UNSEEN
         self.links += tag == "a"
@@ -192,7 +191,7 @@ def main_texts(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
     Menus, headers, footers, adverts, forms, comments and the like are left
     out, character references decoded. Null and empty pages, and those
     without an article, have an empty text. Repeated rows are treated alike;
-    other columns are ignored.
+    other columns are ignored. An empty table gives an empty result.
     """
     ship_package(pages.sparkSession)
     model = model or default_model()

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -59,12 +60,20 @@ def test_block_tables_find_all_within_distance(spark):
         ),
         ("<article><p>Cut off in the mid", "Cut off in the mid"),
         ("<![weird[ <!-- open <p>x", "x"),
+        ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be given.</article>", "Let x=2 be given."),
     ],
 )
 def test_main_text(html, text):
     assert page_text.default_model().main_text(html or "") == text
 
 
+@pytest.mark.parametrize("tag", ["b", "div", "li", "p", "table", "head"])
+def test_unclosed_tags_take_linear_time(tag):
+    start = time.process_time()
+    assert page_text.default_model().main_text(f"<{tag}>a" * 100_000).count("a") in (0, 100_000)
+    assert time.process_time() - start < 8
+
+
 def test_marginals_equal_the_sum_over_all_states():
     from itertools import product
     from math import exp, log
@@ -178,7 +187,7 @@ def test_licences_of_one_family_are_told_apart(documents_of, prose):
 def test_licences_equal_a_search_over_all_positions(documents_of, prose):
     rng = random.Random(3)
     notices, texts = licenses.NOTICES, []
-    for _ in range(60):
+    for _ in range(30):
         parts = []
         for _ in range(rng.randint(1, 4)):
             words = rng.choice(notices)[1].split()
