@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kosar.config import ship_package
 from kosar.llm.labelled import held_out, training_rows
+from kosar.llm.storage import stored
 
 TRAINING_ROWS = 10_000
 LEXICON_ENTRIES = 2_000
@@ -41,9 +42,13 @@ _DIGITS = "0o1i3e4a5s7t8b9g"
 # An entry needs this much evidence: its times in toxic texts by its weight.
 _EVIDENCE = 40.0
 
-# One text counts an entry so many times at most, however often it repeats it.
+# An entry needs so many toxic texts, and one text counts it so many times at most, however often it repeats it.
+_TEXTS_OF_ENTRY = 3
 _TIMES_IN_TEXT = 3
 
+# An entry that is the beginning of a word has so many letters at most; it matches longer words as well.
+_BEGINNING_LETTERS = 40
+
 # Words added to a text's length, so that one match in a short text isn't decisive.
 _SHORT_TEXT = 30
 
@@ -106,37 +111,36 @@ class Lexicon:
 
 def beginnings(word: str) -> list[str]:
     """Lexicon entries that match a word: its beginnings from three letters on, and all of it."""
-    return [f" {word[:n]}" for n in range(3, len(word) + 1)] + [f" {word} "]
+    return [f" {word[:n]}" for n in range(3, min(len(word), _BEGINNING_LETTERS) + 1)] + [f" {word} "]
 
 
-def choose_entries(counts: list[tuple[str, int, int]], toxic_words: int, clean_words: int) -> Lexicon:
-    """The lexicon from ``(entry, times in toxic texts, times in clean texts)``.
+def choose_entries(found: list[tuple[str, int, float]], most: int = LEXICON_ENTRIES) -> dict[str, float]:
+    """Weights of the entries to use, ``most`` at most, from ``(entry, times in toxic texts, weight)``.
 
     Entries are taken by how much they tell in all; one that begins with, or
     is the beginning of, an entry taken before is left out. Of entries that
-    match the same words, the longest stands. Whole words that begin like an
-    entry but are no more frequent in toxic texts become exceptions.
+    match the same words, the longest stands.
     """
-
-    def weight(toxic: int, clean: int) -> float:
-        return float(np.log((toxic + 0.5) / (toxic_words + 1)) - np.log((clean + 0.5) / (clean_words + 1)))
-
     weights: dict[str, float] = {}
     inner: set[str] = set()  # beginnings of the entries taken
-    ranked = sorted(counts, key=lambda c: (-c[1] * weight(*c[1:]), -len(c[0]), c[0]))
-    for entry, toxic, clean in ranked:
+    for entry, _, weight in sorted(found, key=lambda f: (-f[1] * f[2], -len(f[0]), f[0])):
         starts = [entry[:n] for n in range(2, len(entry) + 1)]
-        if len(weights) == LEXICON_ENTRIES or toxic * (value := weight(toxic, clean)) < _EVIDENCE:
-            break
-        if value > 1.5 and entry not in inner and weights.keys().isdisjoint(starts):
-            weights[entry] = value
+        if len(weights) < most and entry not in inner and weights.keys().isdisjoint(starts):
+            weights[entry] = weight
             inner.update(starts)
-    exceptions = {
-        entry
-        for entry, toxic, clean in counts
-        if entry.endswith(" ") and clean >= 3 and weight(toxic, clean) < 1 and any(entry[:n] in weights for n in range(2, len(entry)))
-    }
-    return Lexicon(weights, exceptions)
+    return weights
+
+
+def harmless_words(counts: DataFrame, entries: Iterable[str]) -> set[str]:
+    """Whole words that begin like one of ``entries`` but are no more frequent in toxic texts.
+
+    ``counts`` is ``(entry, clean, weight)`` for all words, also those that no toxic text has.
+    """
+    taken = counts.sparkSession.createDataFrame([(entry,) for entry in entries], "start string")
+    starts = F.transform(F.sequence(F.lit(2), F.length("entry") - 1), lambda n: F.substring("entry", F.lit(1), n))
+    words = counts.where(f"endswith(entry, ' ') and length(entry) > 2 and clean >= {_TEXTS_OF_ENTRY} and weight < 1")
+    found = words.select("entry", F.explode(starts).alias("start")).join(F.broadcast(taken), "start", "left_semi")
+    return {row.entry for row in found.select("entry").distinct().collect()}
 
 
 def fit_line(density: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -153,9 +157,13 @@ def fit_line(density: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return slope, bias
 
 
-def toxicity_lexicon(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Lexicon:
+def toxicity_lexicon(
+    documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS, entries: int = LEXICON_ENTRIES
+) -> Lexicon:
     """Learn a lexicon from ``labels.toxic`` of at most ``most`` documents, none of the held-out fifth.
 
+    It has at most ``entries`` entries, those that tell most; words that begin
+    like an entry but are harmless are sought among all words of these documents.
     Without toxic or without clean examples only the known insults are used.
     """
     ship_package(documents.sparkSession)
@@ -168,7 +176,7 @@ def toxicity_lexicon(documents: DataFrame, labels: DataFrame, most: int = TRAINI
                 words = folded(text or "").split()
                 found: Counter = Counter({"": len(words)})
                 for word, times in Counter(words).items():
-                    for entry in beginnings(word[:40]):
+                    for entry in beginnings(word):
                         found[entry] += min(times, _TIMES_IN_TEXT)
                 for entry, times in found.items():
                     total = totals.setdefault(entry, [0, 0, 0])
@@ -190,16 +198,19 @@ def toxicity_lexicon(documents: DataFrame, labels: DataFrame, most: int = TRAINI
         .groupBy("entry")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum("texts").alias("texts"))
     )
-    # Entries of several toxic texts; the most frequent of them are enough to choose from.
-    kept = counts.where("entry = '' or texts >= 3").orderBy(F.col("entry") != "", F.desc("toxic"), "entry").limit(50 * LEXICON_ENTRIES)
-    found = [tuple(row)[:3] for row in kept.collect()]
+    counts = stored(counts, "lexicon-counts")
     known = {f" {word} ": _INSULT_WEIGHT for word in INSULTS}
     harmless = {f" {phrase} " for phrase in EXCEPTIONS}
-    if not found or found[0][0] or not found[0][1] or not found[0][2]:
+    words = counts.where("entry = ''").first()
+    if not words or not words.toxic or not words.clean:
         return Lexicon(known, harmless)
-    lexicon = choose_entries(found[1:], *found[0][1:])
-    lexicon.weights = {k: w for k, w in known.items() if not any(k[:n] in lexicon.weights for n in range(2, len(k)))} | lexicon.weights
-    lexicon.exceptions |= harmless
+    weight = F.log((F.col("toxic") + 0.5) / (words.toxic + 1)) - F.log((F.col("clean") + 0.5) / (words.clean + 1))
+    counts = counts.where("entry != ''").withColumn("weight", weight)
+    telling = counts.where(f"texts >= {_TEXTS_OF_ENTRY} and weight > 1.5 and toxic * weight >= {_EVIDENCE}")
+    weights = choose_entries([tuple(row) for row in telling.select("entry", "toxic", "weight").collect()], entries)
+    harmless |= harmless_words(counts, weights)
+    weights = {k: w for k, w in known.items() if not any(k[:n] in weights for n in range(2, len(k)))} | weights
+    lexicon = Lexicon(weights, harmless)
 
     def measure(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -215,7 +226,7 @@ def scored(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``(doc_id, score)`` for every row of ``documents``: how likely its whole text is toxic.
 
     Null and empty texts have no matches and so a low score. Equal texts have
-    equal scores. Other columns are ignored.
+    equal scores. Other columns are ignored. An empty table gives an empty result.
     """
     ship_package(documents.sparkSession)
     lexicon = Lexicon(lexicon.weights, lexicon.exceptions, lexicon.slope, lexicon.bias)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -70,3 +71,32 @@ def test_folding_and_exceptions():
     assert lexicon.density("the trash can is full") == 0 < lexicon.density("you are trash")
     assert lexicon.density("idiotic") == 0 < lexicon.density("scumbag")
     assert lexicon.density("idiot " + "word " * 100) < lexicon.density("idiot")
+
+
+def test_words_of_clean_texts_alone_become_exceptions(spark, documents_of):
+    # Insults are made up for the test.
+    toxic = [f"you grumbo {a} grumbohead" for a in "abcdefghijklmnop" * 2]
+    clean = [f"the grumbolian sea is calm and blue today {a}" for a in "abcdefghijklmnop" * 8]
+    texts = toxic + clean + ["long" * 50, None]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], "doc_id long, toxic int")
+    lexicon = toxicity.toxicity_lexicon(documents_of(texts), labels)
+    assert any(entry.startswith(" grumb") for entry in lexicon.weights)
+    assert lexicon.density("the grumbolian coast") == 0 < lexicon.density("a grumbohead")
+    assert len(toxicity.toxicity_lexicon(documents_of(texts), labels, entries=1).weights) <= 1 + len(toxicity.INSULTS)
+
+
+def test_matches_equal_a_search_at_every_position():
+    # Words are made up for the test.
+    rng = random.Random(5)
+    lexicon = toxicity.Lexicon({" ab": 2.0, " abba ": 3.0, " ba ": 1.0, " bab": 4.0}, {" abab ", " ba ab "})
+    for _ in range(300):
+        text = " ".join("".join(rng.choice("ab") for _ in range(rng.randint(1, 5))) for _ in range(rng.randint(0, 9)))
+        whole = toxicity.folded(text)
+        spared = [(i, i + len(e)) for e in lexicon.exceptions for i in range(len(whole)) if whole.startswith(e, i)]
+        total = sum(
+            weight
+            for entry, weight in lexicon.weights.items()
+            for i in range(len(whole))
+            if whole.startswith(entry, i) and not any(a <= i and i + len(entry) <= b for a, b in spared)
+        )
+        assert lexicon.density(text) == pytest.approx(total / (len(text.split()) + 30) ** 0.5)
