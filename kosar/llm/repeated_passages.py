@@ -115,7 +115,7 @@ def _branches(documents: DataFrame, passage: int) -> DataFrame:
 
 
 def _repeats(group: pa.RecordBatch, passage: int) -> pa.RecordBatch:
-    """``(doc_id, mark, start, end)``: the repeats in whole subtrees, each as long as its branch allows."""
+    """``(doc_id, mark, start, end)``: the repeats in whole subtrees; those of a text that touch are one."""
     suffixes = group.column("suffixes")
     sizes, suffix = suffixes.value_lengths().to_numpy(), suffixes.flatten().to_numpy()
     branch = np.repeat(np.arange(len(sizes)), sizes)
@@ -129,14 +129,18 @@ def _repeats(group: pa.RecordBatch, passage: int) -> pa.RecordBatch:
     begins = np.r_[step == 0, True]  # a new branch begins here
     starts = np.flatnonzero(again[:-1] & (begins[:-1] | ~again[np.arange(len(suffix)) - 1]))
     ends = np.flatnonzero(again[:-1] & (begins[1:] | ~again[1:]))
-    of = branch[starts]
-    at = group.column("at").to_numpy()[of]
+    doc_id, mark, at = (group.column(c).to_numpy()[branch[starts]] for c in ("doc_id", "mark", "at"))
+    start, end = at + step[starts], at + step[ends] + passage
+    order = np.lexsort((start, mark, doc_id))
+    doc_id, mark, start, end = doc_id[order], mark[order], start[order], end[order]
+    apart = (doc_id[1:] != doc_id[:-1]) | (mark[1:] != mark[:-1]) | (start[1:] > end[:-1])
+    first, last = (np.flatnonzero(edge[: len(start)]) for edge in (np.r_[True, apart], np.r_[apart, True]))
     return pa.RecordBatch.from_arrays(
         [
-            group.column("doc_id").take(pa.array(of)),
-            group.column("mark").take(pa.array(of)),
-            pa.array((at + step[starts]).astype(np.int32)),
-            pa.array((at + step[ends] + passage).astype(np.int32)),
+            pa.array(doc_id[first]),
+            pa.array(mark[first]),
+            pa.array(start[first].astype(np.int32)),
+            pa.array(end[last].astype(np.int32)),
         ],
         ["doc_id", "mark", "start", "end"],
     )

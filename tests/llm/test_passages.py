@@ -32,6 +32,7 @@ def test_repeats_match_brute_force(documents_of, prose, group_suffixes):
     shared, short = prose(70, 100), prose(49, 101)
     texts = ODD_TEXTS + [f"{prose(30 + s, s)}\n{shared}  {short}\t{prose(40, s + 50)}" for s in range(8)]
     texts += [prose(200, 9), prose(200, 9), shared, short, short, prose(50, 4), prose(50, 4) + " tail", "x y " * 2000]
+    texts += [f"{prose(9, s)} " + "one line that comes again and again " * 20 for s in range(3)]
     texts += [prose(90, 11) + " " + prose(90, 12), prose(90, 12) + " " + prose(90, 11)]
     ids = [1000 - 7 * i for i in range(len(texts))]
     rows = {r.doc_id: r for r in rp.without_repeats(documents_of(texts, ids), group_suffixes=group_suffixes).collect()}
@@ -49,10 +50,10 @@ def test_each_maximal_repeat_of_a_subtree_is_one_range():
 
     kind = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), ("at", pa.int32()), ("prefix", pa.int64()), ("suffixes", pa.list_(pa.int64()))])
     group = pa.RecordBatch.from_pylist(
-        [branch(5, 10, [1, 2, 3, 9, 4]), branch(2, 0, [2, 3]), branch(3, 7, [4]), branch(5, 40, [3]), branch(5, 41, [2])], kind
+        [branch(5, 10, [1, 2, 3, 9, 4]), branch(2, 0, [2, 3]), branch(3, 7, [4]), branch(5, 40, [3]), branch(5, 41, [2]), branch(5, 92, [3])], kind
     )
     found = [tuple(r.values()) for r in rp._repeats(group, 50).to_pylist()]
-    assert found == [(5, 0, 11, 62), (5, 0, 14, 64), (5, 0, 40, 90), (5, 0, 41, 91)]
+    assert found == [(5, 0, 11, 91), (5, 0, 92, 142)]
 
 
 def test_repeats_in_empty_tables_and_equal_ids(documents_of, prose):
