@@ -5,26 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest table that may be shipped whole to every task.
+MOST_BYTES = 256 << 20
 
+# A row of an id and a short text.
+ROW_BYTES = 64
 
-def bounded_broadcast_counted(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """(``broadcast(df)`` or ``df``, its exact row count).
 
-    The frame is broadcast only when it has at most ``max_rows`` rows; above
-    the bound it is returned unhinted and Spark plans a shuffled join.
-    """
-    rows = df.count()
-    return (F.broadcast(df) if rows <= max_rows else df), rows
+def broadcast_if_within(df: DataFrame, rows: int, row_bytes: int = ROW_BYTES, most_bytes: int = MOST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when ``rows`` of ``row_bytes`` are within the bound, else ``df``."""
+    return F.broadcast(df) if rows * row_bytes <= most_bytes else df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-def broadcast_if_within(df: DataFrame, rows: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its known row count is within the bound."""
-    return F.broadcast(df) if rows <= max_rows else df
+def factor_row_bytes(k: int) -> int:
+    """The size of a row with ``k`` factors."""
+    return ROW_BYTES + 8 * k

@@ -3,9 +3,8 @@
 Each test basket has one held-out product. Its rank among all products of the
 product dictionary is found by *counting* the candidates that score higher,
 not by sorting the catalogue per basket. Candidates without factors (products
-the model never saw) all score exactly 0, so they are counted analytically;
-only products with factors are crossed with the test baskets, and that side
-is size-checked before it is broadcast.
+the model never saw) all score exactly 0, so they are counted analytically.
+Products with factors are counted in groups (see ``ranks``).
 
 Metrics are computed per basket and averaged over baskets:
 
@@ -26,8 +25,8 @@ from pyspark.sql import functions as F
 from kosar.config import spread
 from kosar.functions.hashing import DEFAULT_SEED, u01
 from kosar.functions.vectors import score
-from kosar.operators.broadcasting import bounded_broadcast, bounded_broadcast_counted
 from kosar.operators.ordering import with_global_position
+from kosar.operators.ranks import catalogue_counts
 from kosar.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 
 PRECISION_KS = (1, 3, 5, 10)
@@ -45,6 +44,7 @@ def per_basket(
     product_factors: DataFrame,
     n_products: int,
     k: int,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Per test basket: score, rank and AUC of its held-out product.
 
@@ -53,42 +53,32 @@ def per_basket(
     (product_id, factors, bias), either possibly covering only part of the
     dictionary; ``n_products`` is the dictionary size.
     """
-    cands, n_cands = bounded_broadcast_counted(
-        product_factors.select(
-            F.col("product_id").alias("c_id"), F.col("factors").alias("c_f"), F.col("bias").alias("c_b")
-        )
-    )
+    cands = product_factors.select("product_id", F.col("factors").alias("c_f"), F.col("bias").alias("c_b"))
+    n_cands = cands.count()
     n_plain = n_products - n_cands  # products without factors: score 0
+    lines = train.select("product_id").union(test.select("product_id"))
+    hot = hot_keys(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), ["product_id"], "n", rows_per_task)
 
-    pos = (
-        test.select("basket_id", "product_id", "rating")
-        .join(basket_factors.select("basket_id", F.col("factors").alias("w")), "basket_id", "left")
-        .join(cands, F.col("product_id") == F.col("c_id"), "left")
-        .select(
-            "basket_id",
-            "product_id",
-            "rating",
-            "w",
-            score(F.col("w"), F.col("c_f"), F.col("c_b"), k).alias("score"),
-        )
+    pos = salted_join(
+        test.select("basket_id", "product_id", "rating").join(
+            basket_factors.select("basket_id", F.col("factors").alias("w")), "basket_id", "left"
+        ),
+        cands,
+        ["product_id"],
+        hot,
+        [F.col("basket_id")],
+        "left",
+    ).select(
+        "basket_id",
+        "product_id",
+        "rating",
+        "w",
+        score(F.col("w"), F.col("c_f"), F.col("c_b"), k).alias("score"),
     )
-
-    c_score = score(F.col("w"), F.col("c_f"), F.col("c_b"), k)
     s = F.col("score")
-
-    def count_if(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("c_id").isNotNull() & cond, 1).otherwise(0)), F.lit(0)).cast("long")
-
-    compared = (
-        spread(pos, "basket_id")
-        .join(cands, F.lit(True), "left")
-        .withColumn("c_score", c_score)
-        .groupBy("basket_id", "product_id", "rating", "score")
-        .agg(
-            count_if((F.col("c_score") > s) | ((F.col("c_score") == s) & (F.col("c_id") < F.col("product_id")))).alias("higher"),
-            count_if(F.col("c_score") < s).alias("lower"),
-            count_if(F.col("c_id") < F.col("product_id")).alias("with_factors_below"),
-        )
+    counts = catalogue_counts(pos, product_factors, k, test.count(), n_cands)
+    compared = pos.join(counts, ["basket_id", "product_id"], "left").fillna(
+        0, ["higher", "lower", "with_factors_below"]
     )
 
     plain_ahead = (
@@ -100,9 +90,8 @@ def per_basket(
 
     # The basket's own train products are not negatives: count them apart.
     own = (
-        train.select("basket_id", F.col("product_id").alias("t_id"))
+        salted_join(train.select("basket_id", "product_id"), cands, ["product_id"], hot, [F.col("basket_id")], "left")
         .join(pos.select("basket_id", "w", "score"), "basket_id")
-        .join(cands, F.col("t_id") == F.col("c_id"), "left")
         .withColumn("t_score", score(F.col("w"), F.col("c_f"), F.col("c_b"), k))
         .groupBy("basket_id")
         .agg(
@@ -216,10 +205,8 @@ def sampled_auc(
     times ``samples`` whatever the catalogue size, for catalogues too large
     to compare in full.
     """
-    cands = bounded_broadcast(
-        product_factors.select(
-            F.col("product_id").alias("c_id"), F.col("factors").alias("c_f"), F.col("bias").alias("c_b")
-        )
+    cands = product_factors.select(
+        F.col("product_id").alias("c_id"), F.col("factors").alias("c_f"), F.col("bias").alias("c_b")
     )
     pos = (
         test.select("basket_id", "product_id")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kosar.config import spread
 from kosar.functions.vectors import score
-from kosar.operators.broadcasting import broadcast_if_within
+from kosar.operators.broadcasting import broadcast_if_within, factor_row_bytes
 from kosar.operators.ordering import dense_codes
 from kosar.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 
@@ -91,7 +91,8 @@ def rank_baskets(
     """
     if n_products is None:
         n_products = cat.count()
-    small = broadcast_if_within(cat.select("product_id", F.col("factors").alias("_pf"), "bias"), n_products)
+    factors = cat.select("product_id", F.col("factors").alias("_pf"), "bias")
+    small = broadcast_if_within(factors, n_products, factor_row_bytes(k))
     scored = spread(baskets.select("basket", F.col("factors").alias("_bf")), "basket")
     candidates = F.lit(n_products).cast("long")
     if seen is not None:
@@ -314,7 +315,8 @@ def recommend_all(model: FactorModel, n: int = DEFAULT_TOP_N) -> DataFrame:
     """
     cat = catalogue(model)
     n_products = catalogue_size(model)
-    small = broadcast_if_within(cat.select("product_id", F.col("factors").alias("_pf"), "bias"), n_products)
+    factors = cat.select("product_id", F.col("factors").alias("_pf"), "bias")
+    small = broadcast_if_within(factors, n_products, factor_row_bytes(model.k))
     scored = (
         spread(model.baskets.select("basket", F.col("factors").alias("_bf")), "basket")
         .crossJoin(small)
