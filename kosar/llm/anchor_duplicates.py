@@ -6,12 +6,18 @@ lies within one bit of exactly one code word, its home. A fingerprint is
 copied to every anchor within that radius plus one bit, so of two linked
 fingerprints one always visits the other's home, and fingerprints only need
 comparing where they meet.
+
+Wider blocks have more anchors, but it takes more of them to leave one with a
+single differing bit. Their width is chosen by the number of fingerprints, so
+that comparisons don't grow with its square. An anchor that is home to very
+many fingerprints is split: each part holds some of them and gets all visitors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +36,15 @@ FINGERPRINT_BITS = 64
 # Pairs compared at once.
 _PAIRS = 1 << 21
 
+# Fingerprints at home in one part of an anchor, about.
+HOME_ROWS = 1 << 16
+
+# Comparisons that take as long as sending a fingerprint to one more anchor.
+_VISIT = 50
+
+# Keys hold the anchor, then the block, then the part of the anchor.
+_MOST_WIDTH, _BLOCK_AT, _PART_AT = 40, 40, 46
+
 _SEED = 42
 
 
@@ -70,18 +85,28 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
 
 class CoveredBlock:
-    """Anchors for some bits of a fingerprint.
+    """Anchors for some bits of a fingerprint, given as (shift, width) of each piece.
 
     The first 2**r - 1 bits carry a Hamming code, whose words cover every
     value within one bit; bits beyond them are taken as they are.
     """
 
-    def __init__(self, shift: int, width: int):
-        self.shift, self.width = shift, width
-        self.coded = 2 ** ((width + 1).bit_length() - 1) - 1
+    def __init__(self, *pieces: tuple[int, int]):
+        self.pieces = pieces
+        self.width = sum(width for _, width in pieces)
+        self.coded = 2 ** ((self.width + 1).bit_length() - 1) - 1
 
     def values(self, bits: np.ndarray) -> np.ndarray:
-        return (bits >> np.uint64(self.shift)) & np.uint64((1 << self.width) - 1)
+        out, at = np.zeros(len(bits), np.uint64), 0
+        for shift, width in self.pieces:
+            out |= ((bits >> np.uint64(shift)) & np.uint64((1 << width) - 1)) << np.uint64(at)
+            at += width
+        return out
+
+    def cost(self, fingerprints: int) -> float:
+        """The work that each of so many evenly spread fingerprints makes here, in comparisons."""
+        visits = 1 + self.coded // 2 + self.width - self.coded
+        return visits * (_VISIT + fingerprints * (self.coded + 1) / 2**self.width)
 
     def syndrome(self, values: np.ndarray) -> np.ndarray:
         """The place (from 1) of the bit that parts a value from its code word; 0 for code words."""
@@ -107,11 +132,45 @@ class CoveredBlock:
                 yield new, self.home(values[new] ^ np.uint64(1 << bit))
 
 
-def covered_blocks(max_bits: int) -> list[CoveredBlock]:
-    """So many blocks that ``max_bits`` differing bits leave one block with one of them at most."""
-    n = max_bits // 2 + 1
-    edges = [FINGERPRINT_BITS * i // n for i in range(n + 1)]
-    return [CoveredBlock(a, b - a) for a, b in zip(edges, edges[1:])]
+def _placings(pieces: int, bits: int) -> Iterator[tuple[int, ...]]:
+    """All ways to spread differing bits over pieces."""
+    if pieces == 1:
+        yield (bits,)
+        return
+    for first in range(bits + 1):
+        for rest in _placings(pieces - 1, bits - first):
+            yield first, *rest
+
+
+@lru_cache
+def block_layouts(max_bits: int) -> list[list[CoveredBlock]]:
+    """Sets of blocks that leave one block with at most one of ``max_bits`` differing bits, wherever they lie.
+
+    The fingerprint is cut into pieces, and some pieces together make a block.
+    Blocks are added, the most useful first, until every case is met.
+    """
+    layouts = []
+    for n in range(2, max(7, max_bits // 2 + 1) + 1):
+        edges = [FINGERPRINT_BITS * i // n for i in range(n + 1)]
+        pieces = [(a, b - a) for a, b in zip(edges, edges[1:])]
+        for joined in range(1, n * _MOST_WIDTH // FINGERPRINT_BITS + 1):
+            open_cases = set(_placings(n, max_bits))
+            chosen = []
+            while open_cases:
+                met = {c: {p for p in open_cases if sum(p[i] for i in c) <= 1} for c in combinations(range(n), joined)}
+                best = max(met, key=lambda c: len(met[c]))
+                if not met[best]:
+                    break
+                open_cases -= met[best]
+                chosen.append(CoveredBlock(*(pieces[i] for i in best)))
+            if not open_cases:
+                layouts.append(chosen)
+    return layouts
+
+
+def covered_blocks(max_bits: int, fingerprints: int) -> list[CoveredBlock]:
+    """The blocks that take the least work for so many fingerprints."""
+    return min(block_layouts(max_bits), key=lambda blocks: sum(b.cost(fingerprints) for b in blocks))
 
 
 def smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,77 +192,97 @@ def smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes[moved], nodes[label[moved]]
 
 
-def meeting_links(bits: np.ndarray, anchor: np.ndarray, blocks: list[CoveredBlock], max_bits: int) -> Iterator[tuple]:
-    """Links between fingerprints at the same anchor; rows are sorted by anchor.
+def meeting_links(
+    anchor: np.ndarray, bits: np.ndarray, home_anchor: np.ndarray, home_bits: np.ndarray, max_bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links between fingerprints and those at home at the same anchor; ``home_anchor`` is sorted.
 
-    At each anchor, those at home are compared with all. What is yielded has
-    the same components as the links found, but at most one link a node.
+    What is yielded has the same components as the links found, but at most
+    one link a node.
     """
-    start = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    length = np.diff(np.r_[start, len(anchor)])
-    at_home = np.zeros(len(bits), bool)
-    which = (anchor >> 32).astype(np.int64)
-    for i, block in enumerate(blocks):
-        own = which == i
-        at_home[own] = block.home(block.values(bits[own])) == (anchor[own] & 0xFFFFFFFF).astype(np.uint64)
-    group = np.repeat(np.arange(len(start)), length)
-    home = np.flatnonzero(at_home)
-    home = home[length[group[home]] > 1]
-    pairs = np.cumsum(length[group[home]])
+    first = np.searchsorted(home_anchor, anchor, "left")
+    sizes = np.searchsorted(home_anchor, anchor, "right") - first
+    pairs = np.cumsum(sizes)
     done = 0
-    while done < len(home):
+    while done < len(bits):
         to = max(done + 1, int(np.searchsorted(pairs, (pairs[done - 1] if done else 0) + _PAIRS, "right")))
-        part, sizes = home[done:to], length[group[home[done:to]]]
-        left = np.repeat(part, sizes)
-        right = np.arange(len(left)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(start[group[part]], sizes)
-        near = (np.bitwise_count(bits[left] ^ bits[right]) <= max_bits) & (bits[left] != bits[right])
-        yield smallest_linked(bits[left[near]].view(np.int64), bits[right[near]].view(np.int64))
+        n = sizes[done:to]
+        left = np.repeat(bits[done:to], n)
+        right = home_bits[np.arange(len(left)) + np.repeat(first[done:to] - np.cumsum(n) + n, n)]
+        near = np.flatnonzero((np.bitwise_count(left ^ right) <= max_bits) & (left != right))
+        if len(near):
+            yield smallest_linked(left[near].view(np.int64), right[near].view(np.int64))
         done = to
 
 
-def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(high, low)``: links between the different fingerprints ``bits`` within ``max_bits``.
-
-    Fingerprints have the same components under these links as under all
-    links, but groups don't expand into all their pairs.
-    """
-    blocks = covered_blocks(max_bits)
+def _visits(distinct: DataFrame, blocks: list[CoveredBlock], home_only: bool) -> DataFrame:
+    """``(anchor, bits, home)``: the anchors of every fingerprint, or only its homes."""
 
     def visits(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             bits = batch.column("bits").to_numpy(zero_copy_only=False).view(np.uint64)
             for i, block in enumerate(blocks):
-                for index, anchors in block.within_reach(block.values(bits)):
-                    keys = anchors.astype(np.int64) | (i << 32)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(bits[index].view(np.int64))], ["anchor", "bits"])
+                for at, (index, anchors) in enumerate(block.within_reach(block.values(bits))):
+                    keys = anchors.astype(np.int64) | (i << _BLOCK_AT)
+                    home = pa.array(np.full(len(index), at == 0))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys), pa.array(bits[index].view(np.int64)), home], ["anchor", "bits", "home"]
+                    )
+                    if home_only:
+                        break
+
+    return distinct.select("bits").mapInArrow(visits, "anchor long, bits long, home boolean")
 
-    def compare(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, bits = np.zeros(0, np.int64), np.zeros(0, np.uint64)
 
-        def links(to: int) -> Iterator[pa.RecordBatch]:
-            if to:
-                for high, low in meeting_links(bits[:to], anchor[:to], blocks, max_bits):
-                    yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(low)], ["high", "low"])
+def linked_fingerprints(
+    distinct: DataFrame, max_bits: int = MAX_BITS, expected: int | None = None, home_rows: int = HOME_ROWS
+) -> DataFrame:
+    """``(high, low)``: links between the different fingerprints ``bits`` within ``max_bits``.
 
-        kept: list[tuple[np.ndarray, np.ndarray]] = []
+    Fingerprints have the same components under these links as under all
+    links, but groups don't expand into all their pairs. ``expected`` is their
+    number, if known; it decides on speed alone. An anchor that is home to
+    more than ``home_rows`` is split into parts of about that size.
+    """
+    blocks = covered_blocks(max_bits, distinct.count() if expected is None else expected)
+    visits = _visits(distinct, blocks, False)
+    # At most one large anchor for each home_rows fingerprints of a block.
+    large = (
+        _visits(distinct, blocks, True)
+        .groupBy("anchor")
+        .agg(F.ceil(F.count(F.lit(1)) / F.lit(home_rows)).alias("parts"))
+        .where("parts > 1")
+    )
+    if not large.isEmpty():
+        part = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
+        visits = (
+            visits.join(F.broadcast(large), "anchor", "left")
+            .withColumn("part", part)
+            .select(
+                F.col("anchor").bitwiseOR(F.shiftleft("part", _PART_AT)).alias("anchor"),
+                "bits",
+                (F.col("home") & (F.pmod(F.xxhash64("bits"), F.coalesce("parts", F.lit(1))) == F.col("part"))).alias("home"),
+            )
+        )
+
+    def compare(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Those at home come first, so only they are kept while visitors pass.
+        home_anchor, home_bits = np.zeros(0, np.int64), np.zeros(0, np.uint64)
         for batch in rows:
-            keys, values = batch.column("anchor").to_numpy(), batch.column("bits").to_numpy().view(np.uint64)
-            kept.append((keys, values))
-            if keys[0] == keys[-1] == kept[0][0][-1]:
-                continue  # one anchor fills the batch
-            anchor, bits = (np.concatenate(x) for x in zip(*kept))
-            whole = int(np.searchsorted(anchor, anchor[-1]))
-            yield from links(whole)
-            kept = [(anchor[whole:], bits[whole:])]
-        if kept:
-            anchor, bits = (np.concatenate(x) for x in zip(*kept))
-            yield from links(len(anchor))
+            if not batch.num_rows:
+                continue
+            anchor, bits = batch.column("anchor").to_numpy(), batch.column("bits").to_numpy().view(np.uint64)
+            home = batch.column("home").to_numpy(zero_copy_only=False)
+            home_anchor = np.concatenate([home_anchor, anchor[home]])
+            home_bits = np.concatenate([home_bits, bits[home]])
+            for high, low in meeting_links(anchor, bits, home_anchor, home_bits, max_bits):
+                yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(low)], ["high", "low"])
+            still = home_anchor == anchor[-1]
+            home_anchor, home_bits = home_anchor[still], home_bits[still]
 
     return (
-        distinct.select("bits")
-        .mapInArrow(visits, "anchor long, bits long")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        visits.repartition("anchor")
+        .sortWithinPartitions("anchor", F.desc("home"))
         .mapInArrow(compare, "high long, low long")
     )
 
@@ -220,7 +299,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """
     marked = stored(fingerprints(documents, shingle_words), "fingerprints")
     classes = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    linked = components(linked_fingerprints(classes, max_bits))
+    linked = components(linked_fingerprints(classes, max_bits, marked.count()))
     named = classes.join(linked.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
         "component", F.coalesce("component", "bits")
     )

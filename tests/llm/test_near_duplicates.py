@@ -51,15 +51,33 @@ def test_links_within_the_distance_are_all_found(spark):
                     c2 ^= 1 << int(bit)
                 values.add(c2)
     signed = [v - 2**64 if v >= 2**63 else v for v in values]
-    links = ad.linked_fingerprints(spark.createDataFrame([(v,) for v in signed], "bits long"))
-    found = {r.node: r.component for r in components(links).collect()}
+    table = spark.createDataFrame([(v,) for v in signed], "bits long")
     expected = brute_force({s: s % 2**64 for s in signed})
-    assert {s: found.get(s, s) for s in signed} == expected
+    for count, home_rows in ((len(signed), 1 << 16), (10**9, 1 << 16), (100, 3)):  # few, wide and split anchors
+        links = ad.linked_fingerprints(table, 4, count, home_rows)
+        found = {r.node: r.component for r in components(links).collect()}
+        assert {s: found.get(s, s) for s in signed} == expected
+
+
+def test_some_block_has_one_differing_bit_at_most():
+    rng = np.random.default_rng(2)
+    for max_bits in (1, 3, 4, 6):
+        masks = np.array([sum(1 << int(b) for b in rng.choice(64, max_bits, replace=False)) for _ in range(2000)], np.uint64)
+        for blocks in ad.block_layouts(max_bits):
+            assert max(b.width for b in blocks) <= 40
+            assert (np.min([np.bitwise_count(b.values(masks)) for b in blocks], axis=0) <= 1).all()
+
+
+def test_work_of_a_fingerprint_hardly_grows_with_their_number():
+    def work(n):
+        return sum(b.cost(n) for b in ad.covered_blocks(4, n))
+
+    assert work(10**9) < 8 * work(10**6)
 
 
 def test_every_value_meets_its_neighbours_at_home():
     for width in (3, 16, 21, 22, 32):
-        block = ad.CoveredBlock(0, width)
+        block = ad.CoveredBlock((0, width))
         values = np.random.default_rng(1).integers(0, 2**width, 50).astype(np.uint64)
         reached = [set() for _ in values]
         for index, anchors in block.within_reach(values):
