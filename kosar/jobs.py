@@ -14,7 +14,19 @@ from pyspark.sql import functions as F
 
 from kosar.config import work_path
 from kosar.operators import dedup as dedup_ops
-from kosar.operators import encoding, evaluation, holdout, interactions, ratings, scoring, shuffling, sketches, spellings, validation
+from kosar.operators import (
+    encoding,
+    evaluation,
+    holdout,
+    interactions,
+    ratings,
+    repurchase,
+    scoring,
+    shuffling,
+    sketches,
+    spellings,
+    validation,
+)
 from kosar.operators.bpr import BPRModel, BPRParams
 from kosar.operators.scoring import FactorModel
 from kosar.plans import evaluation as evaluation_plan
@@ -106,6 +118,11 @@ def merge_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return spellings.merge_spellings(tables.basket_lines(spark, folder), f"{out}/spellings", f"{out}/lines")
 
 
+def due_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each person will need each product again, to start a new list for them."""
+    return repurchase.due_products(tables.basket_lines(spark, folder))
+
+
 def basket_count(spark: SparkSession, folder: str) -> DataFrame:
     """Exact number of distinct baskets among valid lines (the test-set size)."""
     return holdout.basket_count(tables.basket_lines(spark, folder))
