@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kosar import jobs
+from kosar.operators import evaluation
 from kosar.plans import evaluation as plan
 from tests.support import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -30,3 +32,20 @@ def test_sampled_auc_is_within_two_percent(spark, odd):
     exact = list(rows_of_sql(duck(odd), plan.AUC_SQL))[0][0]
     estimate = list(rows_of_spark(jobs.auc_sampled(spark, odd)))[0][0]
     assert abs(estimate - exact) <= 0.02 * exact
+
+
+def test_sampled_draws_are_not_sorted(spark):
+    lines = spark.createDataFrame([(0, 0), (0, 1), (1, 2)], "basket_id long, product_id long")
+    factors = spark.createDataFrame([(n, [1.0, float(n)], 0.0) for n in range(3)], "id long, factors array<double>, bias double")
+    result = evaluation.sampled_auc(
+        lines.where("product_id > 0"),
+        lines.where("product_id = 0"),
+        factors.select(F.col("id").alias("basket_id"), "factors"),
+        factors.withColumnRenamed("id", "product_id"),
+        3,
+        2,
+    )
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan and "Generate explode(filter(" in plan
+    # The one negative of basket 0 scores the same, which counts as wrong; those of basket 1 score lower.
+    assert result.first()["auc"] == 0.5

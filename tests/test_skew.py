@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from kosar.config import shuffle_partitions, spread
 from kosar.operators import encoding, holdout, ratings, scoring
 from kosar.plans.splitting import attach_codes
 from kosar.sources import tables
@@ -58,3 +59,9 @@ def test_salted_fallback_matches(spark):
     _same(salted, interactions.popular_fallback(rejected, popularity))
     kept = {(r.request_id, r.product_name) for r in salted.collect()}
     assert kept == {(request, p) for request, names in {"a": "pqr", "b": "p", "d": "pq", "e": "pqr"}.items() for p in names}
+
+
+def test_spread_keeps_its_tasks_after_a_join_on_the_same_key(spark):
+    left, right = (spark.range(1000).repartition(3).withColumn(name, F.lit(1)) for name in "ab")
+    joined = left.hint("merge").join(right, "id")
+    assert spread(joined, "id").rdd.getNumPartitions() >= shuffle_partitions(spark)
