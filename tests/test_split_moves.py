@@ -12,3 +12,7 @@ def _exchanges(df) -> list[str]:
 
 def test_the_split_sends_every_line_once(spark, sf0001):
     assert len(_exchanges(jobs.leave_one_out(spark, sf0001))) == 1
+
+
+def test_cold_keys_are_found_without_joins(spark, sf0001):
+    assert "Join" not in jobs.cold_keys(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
