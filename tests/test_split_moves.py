@@ -16,3 +16,10 @@ def test_the_split_sends_every_line_once(spark, sf0001):
 
 def test_cold_keys_are_found_without_joins(spark, sf0001):
     assert "Join" not in jobs.cold_keys(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ratings_read_one_cached_split(spark, sf0001):
+    for job in (jobs.rate_lines,):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "InMemoryRelation" in plan and "basket_lines" not in plan.split("InMemoryRelation")[0]
+        spark.catalog.clearCache()
