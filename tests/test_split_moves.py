@@ -19,7 +19,7 @@ def test_cold_keys_are_found_without_joins(spark, sf0001):
 
 
 def test_ratings_read_one_cached_split(spark, sf0001):
-    for job in (jobs.rate_lines,):
+    for job in (jobs.rate_lines, jobs.test_ratings):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         assert "InMemoryRelation" in plan and "basket_lines" not in plan.split("InMemoryRelation")[0]
         spark.catalog.clearCache()
