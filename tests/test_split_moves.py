@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from kosar import jobs
+from kosar.operators import encoding
+from kosar.sources import tables
 
 
 def _exchanges(df) -> list[str]:
@@ -23,3 +25,15 @@ def test_ratings_read_one_cached_split(spark, sf0001):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         assert "InMemoryRelation" in plan and "basket_lines" not in plan.split("InMemoryRelation")[0]
         spark.catalog.clearCache()
+
+
+def test_encoding_leaves_lines_in_place_for_their_owners(spark, sf0001):
+    lines = tables.basket_lines(spark, sf0001)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = encoding.ordinal_encode(lines, encoding.ordinal_fit(lines))
+        plan = encoded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastHashJoin") == 1
