@@ -44,12 +44,13 @@ def daily_counts(requests: DataFrame, kinds: DataFrame) -> DataFrame:
     """``(day, requests, known, new_basket, invalid)`` of distinct requests, by their UTC day.
 
     Requests are counted by basket before they meet the baskets, so one that
-    is asked about very often is a single row there.
+    is asked about very often is a single row there. Neither side is broadcast:
+    a stream would send it through Spark's driver in every micro-batch.
     """
     by_basket = requests.groupBy("basket", F.to_date("requested_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     known = F.col("known")
     return (
-        by_basket.join(kinds, "basket", "left")
+        by_basket.join(kinds.hint("merge"), "basket", "left")
         .groupBy("day")
         .agg(
             F.sum("n").alias("requests"),

@@ -8,7 +8,7 @@ from collections import Counter
 from kosar.config import work_path
 from kosar.operators.scoring import FactorModel
 from kosar.schema import BASKET_LINES, RECOMMEND_REQUESTS
-from kosar.streaming.staleness import basket_kinds, read_staleness, start_staleness_stream
+from kosar.streaming.staleness import basket_kinds, daily_counts, read_staleness, start_staleness_stream
 
 DAY = dt.datetime(2026, 11, 20, 23, 59, 59)
 
@@ -62,3 +62,10 @@ def test_a_batch_written_twice_counts_once(spark):
             "append"
         ).parquet(path)
     assert [tuple(r)[1:] for r in read_staleness(spark, path).collect()] == [(7, 3, 3, 1, 3 / 7)]
+
+
+def test_a_stream_broadcasts_no_baskets(spark):
+    requests = spark.createDataFrame([(1, "b", 5, None)], RECOMMEND_REQUESTS)
+    counts = daily_counts(requests, spark.createDataFrame([("b", True)], "basket string, known boolean"))
+    assert [(r.requests, r.known) for r in counts.collect()] == [(1, 1)]
+    assert "Broadcast" not in counts._jdf.queryExecution().executedPlan().toString()
