@@ -32,24 +32,25 @@ def recommendation_uptake(
 
     Only the first time a product reaches a basket decides between the two,
     so lines are reduced to that before they meet the recommendations.
-    Baskets asked about very often are spread over several tasks.
+    Recommendations that share a basket and a product are spread over several
+    tasks where they are very many. Only baskets with enough requests for that
+    are searched for them.
     """
-    asked = requests.select("request_id", "basket", "requested_at").distinct()
-    shown = (
-        recommendations.select("request_id", "rank", F.col("product_name").alias("product"))
-        .join(asked, "request_id")
-        .groupBy("basket", "product", "requested_at", "rank")
-        .agg(F.count(F.lit(1)).alias("times"))
-    )
     keys = ["basket", "product"]
-    hot = hot_keys(shown.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")), keys, "rows", rows_per_task)
-    met = salted_join(shown, first_listed(lines), keys, hot, [F.col("requested_at"), F.col("rank")], "left")
+    asked = requests.select("request_id", "basket", "requested_at").distinct()
+    shown = recommendations.select("request_id", "rank", F.col("product_name").alias("product")).join(asked, "request_id")
+    ranks = recommendations.agg(F.max("rank")).first()[0] or 0
+    per_basket = asked.where(F.col("basket").isNotNull()).groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+    busy = per_basket.where(F.col("n") * F.lit(ranks) >= F.lit(rows_per_task)).select("basket").cache()
+    searched = shown.where(F.lit(False)) if busy.isEmpty() else shown.join(busy, "basket", "left_semi")
+    hot = hot_keys(searched.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")), keys, "rows", rows_per_task)
+    met = salted_join(shown, first_listed(lines), keys, hot, [F.col("request_id")], "left")
 
     def times(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("times")).otherwise(0))
+        return F.sum(F.when(condition, 1).otherwise(0))
 
     counts = met.groupBy("rank").agg(
-        F.sum("times").alias("recommended"),
+        F.count(F.lit(1)).alias("recommended"),
         times(F.col("listed_at") <= F.col("requested_at")).alias("listed"),
         times(F.col("listed_at") > F.col("requested_at")).alias("added"),
     )

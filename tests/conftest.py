@@ -28,6 +28,15 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins are planned as for tables that are too large to be broadcast."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

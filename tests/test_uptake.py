@@ -56,3 +56,12 @@ def test_equals_a_plain_loop(spark, odd):
             want[r["rank"], "added"] += 1
     got = Counter({(r["rank"], k): r[k] for r in table.collect() for k in ("recommended", "listed", "added") if r[k]})
     assert got == want and sum(n for (_, k), n in want.items() if k == "added") > 0
+
+
+def test_recommendations_move_once_to_the_lines(spark, no_small_tables):
+    requests = spark.createDataFrame([], RECOMMEND_REQUESTS)
+    shown = spark.createDataFrame([], "request_id long, rank int, product_name string").repartition(2)
+    table = recommendation_uptake(requests.repartition(2), shown, spark.createDataFrame([], BASKET_LINES).repartition(2))
+    plan = table._jdf.queryExecution().executedPlan().toString().splitlines()
+    by_product = [line for line in plan if "Exchange hashpartitioning(basket" in line and "product" in line]
+    assert len(by_product) == 2  # one for each side of the join
