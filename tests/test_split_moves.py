@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from kosar import jobs
-from kosar.operators import encoding
+from kosar.operators import encoding, ratings
 from kosar.sources import tables
 
 
@@ -37,3 +37,10 @@ def test_encoding_leaves_lines_in_place_for_their_owners(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastHashJoin") == 1
+
+
+def test_counts_of_owners_and_products_stay_in_place(spark, no_small_tables):
+    lines = spark.createDataFrame([("u", "b", "p"), ("u", "c", "p"), ("v", "c", "q")], "user_key string, basket string, product string")
+    pairs = ratings.count_owners(lines).pairs
+    assert "SortMergeJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.user_key, r.product, r.rating) for r in pairs.collect()} == {("u", "p", 1.0), ("v", "q", 1.0)}
