@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from kosar import jobs
-from kosar.operators import encoding, ratings
+from kosar.operators import encoding, holdout, ratings
+from kosar.schema import BASKET_LINES
 from kosar.sources import tables
 
 
@@ -44,3 +45,13 @@ def test_counts_of_owners_and_products_stay_in_place(spark, no_small_tables):
     pairs = ratings.count_owners(lines).pairs
     assert "SortMergeJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert {(r.user_key, r.product, r.rating) for r in pairs.collect()} == {("u", "p", 1.0), ("v", "q", 1.0)}
+
+
+def test_lines_without_ids_are_split_alike(spark):
+    early, late = "2026-11-20T11:00:00.000Z", "2026-11-20T12:00:00.000Z"
+    rows = [("1", "b", "u", "p", True, early, early), ("2", "b", "v", "p", True, early, late), ("3", "b", "v", "p", True, early, late),
+            ("4", "b", "w", "q", None, None, None), ("5", "c", "u", "p", False, late, None), ("6", "c", "u", "r", False, late, None)]
+    lines = spark.createDataFrame([dict(zip(("line_id", "basket", "user_key", "product", "selected", "created_at", "updated_at"), r)) for r in rows], BASKET_LINES)
+    whole, lean = holdout.split_lines(lines), holdout.split_lines(lines.drop("line_id"))
+    assert "line_id" not in lean.columns
+    assert sorted(whole.drop("line_id").collect(), key=str) == sorted(lean.collect(), key=str)
